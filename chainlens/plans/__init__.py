@@ -7,7 +7,7 @@ write (loads, sinks, streams) put their tables under the session's
 Next to the jobs are reference statements in DuckDB SQL (``<job>.sql``) that
 state what a job returns, used by the tests. A statement may begin with a
 ``-- uses: a, b`` line naming shared fragments (``a.sql``, ``b.sql``). The
-statement's own CTEs (every line before its final top-level ``SELECT``) come
+statement's own CTEs (every line before its first unindented ``SELECT``) come
 right after the shared views, then the fragments, then the final ``SELECT``.
 """
 
@@ -27,7 +27,7 @@ def oracle_sql(name: str) -> str:
     if lines and lines[0].startswith("-- uses:"):
         fragments = [f.strip() for f in lines[0][len("-- uses:"):].split(",")]
         lines = lines[1:]
-    final = max(i for i, line in enumerate(lines) if line.startswith("SELECT"))
+    final = next(i for i, line in enumerate(lines) if line.startswith("SELECT"))
     parts = [_read("ledger_views").rstrip()]
     if lines[:final]:
         parts.append("\n".join(lines[:final]).rstrip())

@@ -5,7 +5,7 @@ tx_json_checked AS (
     SELECT file, line_no, doc,
         CASE
             WHEN doc IS NULL OR regexp_matches(doc, '^\s*$') THEN 'blank'
-            WHEN NOT json_valid(doc) OR json_type(doc) <> 'OBJECT' THEN 'not_json'
+            WHEN json_type(CASE WHEN json_valid(doc) THEN doc ELSE 'null' END) <> 'OBJECT' THEN 'not_json'
             WHEN coalesce(json_type(doc, '$.txid'), '') <> 'VARCHAR'
               OR coalesce(json_type(doc, '$.blockhash'), '') <> 'VARCHAR'
               OR coalesce(json_type(doc, '$.time'), '') NOT IN ('BIGINT', 'UBIGINT')
@@ -67,3 +67,27 @@ tx_outputs_rows AS (
         o.n AS vout_n, t.time
     FROM ordinary_txs t, unnest(t.vout) AS u(o)
 ),
+feed_decoded AS (
+    SELECT topic, slot, msg_offset, arrived, value,
+        coalesce(json_type(CASE WHEN json_valid(value) THEN value ELSE 'null' END) = 'OBJECT', false) AS parsed
+    FROM block_feed
+),
+feed_fields AS (
+    SELECT topic, slot, msg_offset, arrived, value, parsed,
+        from_json(CASE WHEN parsed THEN value ELSE '{}' END, '{"hash":"VARCHAR","height":"BIGINT","time":"BIGINT","nTx":"INTEGER","miner":"VARCHAR","rewards":"DECIMAL(16,8)"}') AS f
+    FROM feed_decoded
+),
+feed_msgs AS (
+    SELECT topic, slot, msg_offset, arrived, value, parsed,
+        f.hash AS hash, f.height AS height, f.time AS time, f.nTx AS nTx, f.miner AS miner, f.rewards AS rewards,
+        parsed AND f.hash IS NOT NULL AND f.height IS NOT NULL AND f.time IS NOT NULL
+            AND f.nTx IS NOT NULL AND f.miner IS NOT NULL AND f.rewards IS NOT NULL AS valid
+    FROM feed_fields
+),
+feed_valid AS (
+    SELECT * FROM feed_msgs WHERE topic = 'btc_block' AND valid
+),
+feed_first AS (
+    SELECT * FROM feed_valid
+    QUALIFY row_number() OVER (PARTITION BY hash ORDER BY arrived, slot, msg_offset) = 1
+),
