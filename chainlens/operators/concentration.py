@@ -66,6 +66,13 @@ def window_totals(
     while ``time_col`` still feeds the mean block time.
     """
     placed = assign_windows(blocks, size, slide, window_time_col or time_col)
+    return aggregate_placed(placed, time_col, key_col, amount_col)
+
+
+def aggregate_placed(
+    placed: DataFrame, time_col: str = "time", key_col: str = "miner", amount_col: str = "rewards"
+) -> DataFrame:
+    """Per (window, miner) totals of rows that already carry their window."""
     return placed.groupBy("window_start", "window_end", F.col(key_col).alias("miner")).agg(
         F.sum(amount_col).cast(schemas.TOTAL).alias("reward_sum"),
         F.sum(time_col).alias("time_sum"),
