@@ -107,6 +107,22 @@ def tx_outputs(txs: DataFrame) -> DataFrame:
     )
 
 
+def tx_outputs_timed(txs: DataFrame) -> DataFrame:
+    """btc_vout rows with their transaction's time (the document's own time)."""
+    return (
+        txs.where(~is_coinbase("vin") & F.col("blockhash").isNotNull())
+        .select("txid", "time", F.explode("vout").alias("o"))
+        .select(
+            "txid",
+            F.col("o.value").alias("val"),
+            credited_address(F.col("o")).alias("addr"),
+            F.col("o.n").alias("vout_n"),
+            "time",
+        )
+        .dropDuplicates(["txid", "vout_n"])
+    )
+
+
 def all_outputs(txs: DataFrame) -> DataFrame:
     """Every output of every distinct transaction, coinbase included.
 

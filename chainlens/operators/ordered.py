@@ -58,3 +58,55 @@ def prefix_max_before(
         .withColumn(out_col, F.greatest(F.col("_local"), F.col("_earlier")))
         .drop("_bucket", "_local", "_earlier")
     )
+
+
+def previous_values(df: DataFrame, order_col: str, value_col: str, n: int, out_col: str = "previous", buckets: int = 32) -> DataFrame:
+    """Add ``out_col``: the ``value_col`` of the up to ``n`` rows just before each row.
+
+    Values are listed in ``order_col`` order, oldest first. Rows are cut into
+    quantile buckets; a row near the start of a bucket takes its missing
+    predecessors from the last ``n`` rows of earlier buckets (a table of at
+    most ``n`` rows per bucket).
+    """
+    b = df.withColumn("_b", quantile_buckets(df, order_col, buckets))
+    item = F.struct(F.col(order_col).alias("o"), F.col(value_col).alias("v"))
+    tail_w = Window.partitionBy("_b").orderBy(F.col(order_col).desc())
+    tails = (
+        b.withColumn("_r", F.row_number().over(tail_w))
+        .where(F.col("_r") <= n)
+        .groupBy("_b")
+        .agg(F.collect_list(item).alias("_tail"))
+    )
+    # One row per bucket holding at most n items each: bounded by parameters.
+    earlier_w = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    halos = tails.select(
+        "_b", F.flatten(F.collect_list("_tail").over(earlier_w)).alias("_halo")
+    ).select("_b", F.slice(F.reverse(F.array_sort("_halo")), 1, n).alias("_halo"))
+    in_w = Window.partitionBy("_b").orderBy(order_col).rowsBetween(-n, -1)
+    joined = b.withColumn("_own", F.collect_list(item).over(in_w)).join(F.broadcast(halos), "_b", "left")
+    full = F.concat(F.reverse(F.coalesce(F.col("_halo"), F.array().cast("array<struct<o:long,v:long>>"))), F.col("_own"))
+    last_n = F.slice(full, F.greatest(F.size(full) - F.lit(n) + 1, F.lit(1)), n)
+    return joined.withColumn(out_col, F.transform(last_n, lambda x: x.getField("v"))).drop("_b", "_own", "_halo")
+
+
+def global_rank(df: DataFrame, order: list[tuple[str, bool]], out_col: str = "rank", buckets: int = 32) -> DataFrame:
+    """Number rows 1..n in a total order without a single-task window.
+
+    ``order`` lists (column, ascending) pairs; the first must be numeric and
+    the order must be total. Rows are bucketed at quantiles of the first
+    column, numbered within each bucket, and offset by the row counts of the
+    earlier buckets (one row per bucket).
+    """
+    first, asc = order[0]
+    key = df.withColumn("_k", F.col(first).cast("double") if asc else -F.col(first).cast("double"))
+    b = key.withColumn("_b", quantile_buckets(key, "_k", buckets))
+    sort_cols = [F.col(c).asc() if a else F.col(c).desc() for c, a in order]
+    local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_b").orderBy(*sort_cols)))
+    sizes = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    return (
+        local.join(F.broadcast(offsets), "_b")
+        .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_k", "_b", "_local", "_offset")
+    )

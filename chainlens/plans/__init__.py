@@ -6,9 +6,9 @@ write (loads, sinks, streams) put their tables under the session's
 
 Next to the jobs are reference statements in DuckDB SQL (``<job>.sql``) that
 state what a job returns, used by the tests. A statement may begin with a
-``-- uses: a, b`` line naming shared fragments (``a.sql``, ``b.sql``). The
-statement's own CTEs (every line before its first unindented ``SELECT``) come
-right after the shared views, then the fragments, then the final ``SELECT``.
+``-- uses: a, b`` line naming shared fragments (``a.sql``, ``b.sql``) placed
+before the statement's own CTEs (every line before its first unindented
+``SELECT``), and a ``-- then: c`` line naming fragments placed after them.
 """
 
 from pathlib import Path
@@ -23,15 +23,19 @@ def _read(name: str) -> str:
 def oracle_sql(name: str) -> str:
     """Reference SQL for a job, over views named after the raw tables."""
     lines = _read(name).strip().splitlines()
-    fragments: list[str] = []
-    if lines and lines[0].startswith("-- uses:"):
-        fragments = [f.strip() for f in lines[0][len("-- uses:"):].split(",")]
-        lines = lines[1:]
+    before: list[str] = []
+    after: list[str] = []
+    while lines and lines[0].startswith("-- "):
+        head = lines.pop(0)
+        for tag, target in (("-- uses:", before), ("-- then:", after)):
+            if head.startswith(tag):
+                target.extend(f.strip() for f in head[len(tag):].split(","))
     final = next(i for i, line in enumerate(lines) if line.startswith("SELECT"))
     parts = [_read("ledger_views").rstrip()]
+    parts.extend(_read(f).rstrip() for f in before)
     if lines[:final]:
         parts.append("\n".join(lines[:final]).rstrip())
-    parts.extend(_read(f).rstrip() for f in fragments)
+    parts.extend(_read(f).rstrip() for f in after)
     parts.append("views_end AS (SELECT 1)")
     parts.append("\n".join(lines[final:]))
     return "\n".join(parts) + "\n"

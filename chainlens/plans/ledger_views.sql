@@ -91,3 +91,7 @@ feed_first AS (
     SELECT * FROM feed_valid
     QUALIFY row_number() OVER (PARTITION BY hash ORDER BY arrived, slot, msg_offset) = 1
 ),
+all_outputs_rows AS (
+    SELECT t.txid, o.n, o.value, o.scriptPubKey.addresses AS addresses, o.scriptPubKey.type AS type, t.time, t.is_cb
+    FROM txs t, unnest(t.vout) AS u(o)
+),

@@ -1,4 +1,4 @@
--- uses: window_metrics
+-- then: window_metrics
 first_fetch AS (
     SELECT hash, CAST(floor(epoch_us(min(fetched_at)) / 1000000) AS BIGINT) AS fetched FROM block_docs GROUP BY hash
 ),

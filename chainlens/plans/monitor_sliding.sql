@@ -1,4 +1,4 @@
--- uses: window_metrics
+-- then: window_metrics
 wt AS (
     SELECT time - ((time % 1200) + 1200) % 1200 - 1200 * k AS window_start,
         time - ((time % 1200) + 1200) % 1200 - 1200 * k + 3600 AS window_end,
