@@ -184,3 +184,38 @@ JOBS = (
     "output_value_quantiles",
     "heavy_receivers_approx",
 )
+
+
+def address_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses grouped by common-input ownership, transitively."""
+    from chainlens.operators import graph
+
+    d = LedgerData(spark, data_dir)
+    rounds = graph.Rounds(spark)
+    return graph.address_clusters(graph.input_addresses(d.transactions, d.tx_inputs()), rounds)
+
+
+def coinbase_taint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions descending from the coinbase outputs of the most prolific miner."""
+    from chainlens.operators import graph
+
+    d = LedgerData(spark, data_dir)
+    txs = d.transactions
+    outs = normalize.all_outputs(txs).select(F.col("txid").alias("vin_txid"), F.col("n").alias("vin_n"))
+    named = d.tx_inputs().join(outs, ["vin_txid", "vin_n"], "left_semi")
+    edges = named.select(F.col("vin_txid").alias("parent"), F.col("txid").alias("child")).distinct()
+    rounds = graph.Rounds(spark)
+    return graph.taint(edges, graph.coinbase_sources(d.block_rewards(), txs), rounds)
+
+
+def spend_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each transaction, the longest chain of spends inside the data leading to it."""
+    from chainlens.operators import graph
+
+    d = LedgerData(spark, data_dir)
+    txs = d.transactions
+    rounds = graph.Rounds(spark)
+    return graph.spend_depth(txs.select("txid"), graph.spend_edges(txs, d.tx_inputs()), rounds)
+
+
+JOBS = JOBS + ("address_clusters", "coinbase_taint", "spend_depth")
