@@ -219,3 +219,21 @@ def spend_depth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOBS = JOBS + ("address_clusters", "coinbase_taint", "spend_depth")
+
+
+def miner_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day reward share of each large miner from its past daily shares."""
+    from chainlens.operators import models
+
+    return models.share_forecast(LedgerData(spark, data_dir).monitor_blocks())
+
+
+def block_reward_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newly loaded blocks with an unusual reward or a miner the stored history never saw."""
+    from chainlens.operators import models
+
+    d = LedgerData(spark, data_dir)
+    return models.reward_anomalies(d.stored_blocks, d.block_rewards())
+
+
+JOBS = JOBS + ("miner_share_forecast", "block_reward_anomalies")
