@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.ledger import is_coinbase
 from chainlens.operators import normalize
+from chainlens.operators.ordered import quantile_buckets
 
 class Rounds:
     """Stores each round's rows with ``checkpoint()`` and returns their counts.
@@ -133,7 +136,7 @@ def taint(edges: DataFrame, sources: DataFrame, rounds: Rounds) -> DataFrame:
     return _union_all(layers).select("txid", F.col("hops").cast("int").alias("hops"))
 
 
-def spend_depth(nodes: DataFrame, edges: DataFrame, rounds: Rounds) -> DataFrame:
+def spend_depth_layers(nodes: DataFrame, edges: DataFrame, rounds: Rounds) -> DataFrame:
     """Longest chain of spends leading to each transaction: txid, depth, parents.
 
     Layers are peeled in topological order: a transaction gets its depth once
@@ -181,3 +184,107 @@ def coinbase_sources(block_rewards: DataFrame, txs: DataFrame) -> DataFrame:
     )
     hashes = block_rewards.join(top.select("miner"), "miner", "left_semi").select(F.col("hash").alias("blockhash"))
     return txs.where(is_coinbase("vin")).join(hashes, "blockhash", "left_semi").select("txid").distinct()
+
+
+DEPTH_SCHEMA = "txid string, depth int"
+
+
+def _bucket_depths(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
+    """Longest-path depths inside one time bucket, given its external parents.
+
+    ``nodes``: txid, ext (1 + the largest known depth of an external parent,
+    or NaN without one), ext_null (an external parent has no depth) and
+    has_parent. ``edges``: parent, child, both inside the bucket. Layers are
+    peeled with array operations; nodes on a cycle, or below one, get no
+    depth.
+    """
+    if nodes.empty:
+        return pd.DataFrame({"txid": pd.Series(dtype=str), "depth": pd.Series(dtype="Int32")})
+    index = pd.Index(nodes["txid"])
+    n = len(index)
+    par = index.get_indexer(edges["parent"]) if len(edges) else np.zeros(0, dtype=np.int64)
+    chi = index.get_indexer(edges["child"]) if len(edges) else np.zeros(0, dtype=np.int64)
+    ext = nodes["ext"].to_numpy(dtype=float)
+    depth = np.where(np.isnan(ext), np.where(nodes["has_parent"].to_numpy(dtype=bool), -np.inf, 0.0), ext)
+    tainted = nodes["ext_null"].to_numpy(dtype=bool).copy()
+    indeg = np.bincount(chi, minlength=n)
+    done = np.zeros(n, dtype=bool)
+    frontier = np.flatnonzero(indeg == 0)
+    while frontier.size:
+        done[frontier] = True
+        in_front = np.zeros(n, dtype=bool)
+        in_front[frontier] = True
+        sel = in_front[par]
+        if sel.any():
+            np.maximum.at(depth, chi[sel], depth[par[sel]] + 1)
+            np.logical_or.at(tainted, chi[sel], tainted[par[sel]])
+            indeg = indeg - np.bincount(chi[sel], minlength=n)
+        frontier = np.flatnonzero((indeg == 0) & ~done)
+    ok = done & ~tainted & np.isfinite(depth)
+    out = pd.array(np.where(ok, depth, 0).astype(np.int64), dtype="Int32")
+    out[~ok] = pd.NA
+    return pd.DataFrame({"txid": index.to_numpy(), "depth": out})
+
+
+def spend_depth(
+    nodes: DataFrame, edges: DataFrame, rounds: Rounds, buckets: int = 16, max_rounds: int | None = None
+) -> DataFrame:
+    """Longest chain of spends leading to each transaction: txid, depth, parents.
+
+    ``nodes`` has txid and time. Transactions are cut into quantile buckets of
+    time; spends mostly run forward in time, so most parents sit in the same
+    or an earlier bucket. Each round every bucket, in parallel, computes its
+    depths with a topological pass, taking the previous round's depths for
+    parents in other buckets (0 before the first round: a lower bound).
+    Depths only grow, and they stop changing after about as many rounds as
+    the longest chain crosses bucket boundaries. If they still change after
+    ``max_rounds`` (a cycle across buckets), the exact layer-by-layer
+    computation is used instead.
+    """
+    max_rounds = max_rounds or 4 * buckets + 4
+    base = nodes.select("txid", "time").dropDuplicates(["txid"])
+    placed, _ = rounds.keep(base.withColumn("b", quantile_buckets(base, "time", buckets)).select("txid", "b"))
+    e = (
+        edges.join(placed.select(F.col("txid").alias("parent"), F.col("b").alias("pb")), "parent")
+        .join(placed.select(F.col("txid").alias("child"), F.col("b").alias("cb")), "child")
+    )
+    e, _ = rounds.keep(e)
+    internal = e.where(F.col("pb") == F.col("cb")).select(F.col("cb").alias("b"), "parent", "child")
+    external = e.where(F.col("pb") != F.col("cb")).select("parent", "child")
+    n_par = e.groupBy(F.col("child").alias("txid")).agg(F.count(F.lit(1)).alias("n"))
+    with_parents = placed.join(n_par, "txid", "left").select("txid", "b", (F.col("n") > 0).alias("has_parent"), F.coalesce("n", F.lit(0)).alias("n"))
+    with_parents, _ = rounds.keep(with_parents)
+
+    est = None
+    for _ in range(max_rounds):
+        if est is None:
+            contrib = external.groupBy(F.col("child").alias("txid")).agg(
+                F.lit(1.0).alias("ext"), F.lit(False).alias("ext_null")
+            )
+        else:
+            contrib = (
+                external.join(est.select(F.col("txid").alias("parent"), "depth"), "parent", "left")
+                .groupBy(F.col("child").alias("txid"))
+                .agg(
+                    (F.max("depth") + 1).cast("double").alias("ext"),
+                    F.max(F.col("depth").isNull()).alias("ext_null"),
+                )
+            )
+        node_in = with_parents.join(contrib, "txid", "left").select(
+            "txid", "b", "ext", F.coalesce("ext_null", F.lit(False)).alias("ext_null"), F.coalesce("has_parent", F.lit(False)).alias("has_parent")
+        )
+        new = node_in.groupBy("b").cogroup(internal.groupBy("b")).applyInPandas(
+            lambda a, b: _bucket_depths(a, b), DEPTH_SCHEMA
+        )
+        if est is None:
+            est, _ = rounds.keep(new)
+            continue
+        compared = new.join(est.withColumnRenamed("depth", "old"), "txid")
+        moved = ~F.col("depth").eqNullSafe(F.col("old"))
+        compared, got = rounds.keep(compared, changed=moved)
+        est = compared.select("txid", "depth")
+        if got["changed"] == 0:
+            return est.join(with_parents.select("txid", "n"), "txid").select(
+                "txid", "depth", F.col("n").cast("int").alias("parents")
+            )
+    return spend_depth_layers(nodes.select("txid"), edges, rounds)

@@ -215,7 +215,7 @@ def spend_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     d = LedgerData(spark, data_dir)
     txs = d.transactions
     rounds = graph.Rounds(spark)
-    return graph.spend_depth(txs.select("txid"), graph.spend_edges(txs, d.tx_inputs()), rounds)
+    return graph.spend_depth(txs.select("txid", "time"), graph.spend_edges(txs, d.tx_inputs()), rounds)
 
 
 JOBS = JOBS + ("address_clusters", "coinbase_taint", "spend_depth")
