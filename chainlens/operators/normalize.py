@@ -65,12 +65,15 @@ def coinbase_split(txs: DataFrame) -> DataFrame:
     ).dropDuplicates(["txid"])
 
 
-def tx_meta(txs: DataFrame) -> DataFrame:
-    """btc_tx_meta: txid, blockhash, time for every confirmed transaction."""
-    return txs.where(F.col("blockhash").isNotNull()).select("txid", "blockhash", "time").dropDuplicates(["txid"])
+def tx_meta(txs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """btc_tx_meta: txid, blockhash, time for every confirmed transaction.
+
+    ``carry`` names extra per-transaction columns to keep (after the dataset's own).
+    """
+    return txs.where(F.col("blockhash").isNotNull()).select("txid", "blockhash", "time", *carry).dropDuplicates(["txid"])
 
 
-def tx_inputs(txs: DataFrame) -> DataFrame:
+def tx_inputs(txs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """btc_vin: vin_txid, txid, vin_n for each input of an ordinary transaction.
 
     vin_n is the index of the spent output, not the input's position. Equal
@@ -78,17 +81,18 @@ def tx_inputs(txs: DataFrame) -> DataFrame:
     """
     return (
         txs.where(~is_coinbase("vin"))
-        .select("txid", F.explode("vin").alias("i"))
+        .select("txid", F.explode("vin").alias("i"), *carry)
         .select(
             F.col("i.txid").alias("vin_txid"),
             "txid",
             F.col("i.vout").alias("vin_n"),
+            *carry,
         )
-        .distinct()
+        .dropDuplicates(["vin_txid", "txid", "vin_n"])
     )
 
 
-def tx_outputs(txs: DataFrame) -> DataFrame:
+def tx_outputs(txs: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """btc_vout: txid, val, addr, vout_n for each output of an ordinary transaction.
 
     addr is the first address, or 'nonstandard' when the list is absent or
@@ -96,12 +100,13 @@ def tx_outputs(txs: DataFrame) -> DataFrame:
     """
     return (
         txs.where(~is_coinbase("vin"))
-        .select("txid", F.explode("vout").alias("o"))
+        .select("txid", F.explode("vout").alias("o"), *carry)
         .select(
             "txid",
             F.col("o.value").alias("val"),
             credited_address(F.col("o")).alias("addr"),
             F.col("o.n").alias("vout_n"),
+            *carry,
         )
         .dropDuplicates(["txid", "vout_n"])
     )
