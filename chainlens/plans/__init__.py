@@ -4,7 +4,7 @@
 write (loads, sinks, streams) put their tables under the session's
 ``spark.checkpoint.dir`` and return a DataFrame over what they wrote.
 
-Next to the jobs are reference statements in DuckDB SQL (``<job>.sql``) that
+Next to the jobs are expected-result statements in DuckDB SQL (``<job>.sql``) that
 state what a job returns, used by the tests. A statement may begin with a
 ``-- uses: a, b`` line naming shared fragments (``a.sql``, ``b.sql``) placed
 before the statement's own CTEs (every line before its first unindented
@@ -21,7 +21,7 @@ def _read(name: str) -> str:
 
 
 def oracle_sql(name: str) -> str:
-    """Reference SQL for a job, over views named after the raw tables."""
+    """Expected-result SQL for a job, over views named after the raw tables."""
     lines = _read(name).strip().splitlines()
     before: list[str] = []
     after: list[str] = []

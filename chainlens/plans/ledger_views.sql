@@ -1,4 +1,4 @@
--- Shared views for the reference SQL (DuckDB dialect) over the raw tables
+-- Shared views for the expected-result SQL (DuckDB dialect) over the raw tables
 -- block_docs, tx_docs, tx_json, block_feed and stored_blocks.
 WITH
 tx_json_checked AS (

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL matches it on the sf0.01 tables."""
+"""Every job that has expected-result SQL matches it on the sf0.01 tables."""
 
 from __future__ import annotations
 
@@ -30,6 +30,6 @@ def test_every_job_is_listed():
 
 
 @pytest.mark.parametrize("name", CHECKED)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_expected_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
     assert_matches(df, oracle_sql(name), sf001)
