@@ -1,8 +1,9 @@
 """The monitor over the topic feed: late-data rule, emitted windows and merges.
 
-These jobs replay the whole feed through the same operators the live stream
-(``chainlens.streaming.monitor``) applies to each micro-batch, so their
-results are what the stream emits once it has read every message.
+``monitor_stream`` runs the live stream (``chainlens.streaming.monitor``)
+over the exported feed. The other jobs replay the whole feed through the
+same operators the stream applies to each micro-batch, so their results are
+what the stream emits once it has read every message.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from chainlens.operators import late
 from chainlens.plans.common import LedgerData
 from chainlens.session import scratch_dir
 from chainlens.sinks import append_if_absent, merge_by_key
+from chainlens.sources.tables import read_stream
+from chainlens.streaming.monitor import MonitorState, start_monitor
 
 SLIDING_SLIDE = 1200
 TRAILING_TICK = 20
@@ -27,9 +30,16 @@ def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly concentration rows the monitor emits once each window has closed."""
-    emitted, _ = late.replay(_valid(spark, data_dir))
-    return emitted
+    """Hourly concentration rows the monitor stream emits once each window has closed.
+
+    Runs the Structured Streaming monitor over the exported feed as a file
+    source, catching up in one availableNow run from a fresh checkpoint, and
+    returns the monitor_data table it wrote.
+    """
+    state = MonitorState(spark, scratch_dir(spark, "monitor-stream"))
+    messages = read_stream(spark, LedgerData(spark, data_dir).tables.path("block_feed"), schemas.FEED)
+    start_monitor(messages, state, {"availableNow": True}).awaitTermination()
+    return state.monitor_data()
 
 
 def late_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

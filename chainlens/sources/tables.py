@@ -61,3 +61,19 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType) ->
         .option("columnNameOfCorruptRecord", "_corrupt_record")
         .json(path)
     )
+
+
+def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
+    """A file stream over ``path``: a folder that receives Parquet files, or one exported file.
+
+    Spark's file source watches folders; a single file is addressed with a
+    glob that matches exactly that file.
+    """
+    jvm = spark.sparkContext._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hp.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = path if fs.getFileStatus(hp).isDirectory() else f"{path[:-1]}[{path[-1]}]"
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(target)
