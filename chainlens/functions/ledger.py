@@ -20,9 +20,13 @@ def _col(c: Column | str) -> Column:
 
 
 def is_coinbase(vin: Column | str = "vin") -> Column:
-    """True exactly when the input list has one element whose coinbase is set."""
-    v = _col(vin)
-    return F.coalesce((F.size(v) == 1) & F.get(v, 0).getField("coinbase").isNotNull(), F.lit(False))
+    """True exactly when the input list has one element whose coinbase is set.
+
+    Reads only the ``coinbase`` field of the inputs (as an array), so a
+    Parquet scan can skip the other input fields.
+    """
+    marks = _col(vin).getField("coinbase")
+    return F.coalesce((F.size(marks) == 1) & F.get(marks, 0).isNotNull(), F.lit(False))
 
 
 def first_address(output: Column) -> Column:
@@ -39,22 +43,41 @@ def credited_address(output: Column) -> Column:
     return F.when(has_address(output), first_address(output)).otherwise(F.lit(NONSTANDARD))
 
 
+def _payouts(vout: Column | str) -> Column:
+    """Outputs as structs of (n, value, addresses), built from per-field arrays.
+
+    Going through the field arrays lets a Parquet scan read only these three
+    leaves of ``vout``.
+    """
+    v = _col(vout)
+    return F.arrays_zip(
+        v.getField("n").alias("n"),
+        v.getField("value").alias("value"),
+        v.getField("scriptPubKey").getField("addresses").alias("addresses"),
+    )
+
+
+def _addressed(o: Column) -> Column:
+    return F.coalesce(F.size(o.getField("addresses")) > 0, F.lit(False))
+
+
 def payout_output_zero(vout: Column | str = "vout") -> Column:
     """The coinbase payout under the default rule: the output with n = 0.
 
-    Returns the output struct only when it has an address, else null; later
-    outputs are never consulted.
+    Returns a struct (n, value, addresses) only when that output has an
+    address, else null; later outputs are never consulted.
     """
-    out0 = F.get(F.filter(_col(vout), lambda o: o.getField("n") == 0), 0)
-    return F.when(has_address(out0), out0)
+    out0 = F.get(F.filter(_payouts(vout), lambda o: o.getField("n") == 0), 0)
+    return F.when(_addressed(out0), out0)
 
 
 def payout_first_addressed(vout: Column | str = "vout") -> Column:
     """The coinbase payout under the first-addressed rule.
 
-    The output with the smallest n whose address list is non-empty, or null.
+    The output with the smallest n whose address list is non-empty, as a
+    struct (n, value, addresses), or null.
     """
-    addressed = F.filter(_col(vout), has_address)
+    addressed = F.filter(_payouts(vout), _addressed)
     ordered = F.array_sort(
         addressed,
         lambda a, b: F.when(a.getField("n") < b.getField("n"), -1)
@@ -62,3 +85,8 @@ def payout_first_addressed(vout: Column | str = "vout") -> Column:
         .otherwise(0),
     )
     return F.get(ordered, 0)
+
+
+def payout_address(payout: Column) -> Column:
+    """The miner of a payout struct: its first address."""
+    return F.get(payout.getField("addresses"), 0)

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from chainlens import schemas
 from chainlens.functions.ledger import (
     credited_address,
-    first_address,
     is_coinbase,
+    payout_address,
     payout_first_addressed,
     payout_output_zero,
 )
@@ -162,7 +162,7 @@ def coinbase_payouts(txs: DataFrame, first_addressed: bool = False) -> DataFrame
         .select(
             F.col("blockhash").alias("hash"),
             "txid",
-            first_address(F.col("p")).alias("miner"),
+            payout_address(F.col("p")).alias("miner"),
             F.col("p.value").alias("rewards"),
         )
         .dropDuplicates(["hash"])
