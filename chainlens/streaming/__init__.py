@@ -1,6 +1,7 @@
-"""Structured Streaming jobs: the concentration monitor and the live trailing view."""
+"""Structured Streaming jobs: the concentration monitor, the live trailing view and the ingest."""
 
+from chainlens.streaming.ingest import start_ingest
 from chainlens.streaming.monitor import MonitorState, start_monitor
 from chainlens.streaming.trailing import start_trailing_view
 
-__all__ = ["MonitorState", "start_monitor", "start_trailing_view"]
+__all__ = ["MonitorState", "start_ingest", "start_monitor", "start_trailing_view"]
