@@ -59,3 +59,20 @@ def test_stream_emits_closed_windows_once_across_restarts(spark):
     late = [(r.hash, r.lateness) for r in state.late_rows().collect()]
     assert late == [("h", 14400 - 100)]
     assert spark.read.parquet(state.path("quarantine")).count() == 3
+
+
+def test_watermarked_monitor_on_the_same_runs(spark):
+    from chainlens.streaming.watermarked import start_watermarked_monitor
+
+    root = scratch_dir(spark, "stream-fixture-watermarked")
+    offset = 0
+    for i, run in enumerate(RUNS):
+        messages(spark, run, offset).coalesce(1).write.parquet(f"{root}/inbox/run-{i}")
+        offset += 100
+        q = start_watermarked_monitor(
+            file_messages(spark, f"{root}/inbox/run-*"), f"{root}/out", f"{root}/ckpt", {"availableNow": True}
+        )
+        q.awaitTermination()
+    rows = spark.read.parquet(f"{root}/out").collect()
+    got = sorted((r.window_start - T0, r.time - T0, r.gini_index, r.max_hash_rate) for r in rows)
+    assert got == sorted(sum(EXPECTED, []))
