@@ -118,3 +118,25 @@ def test_repeated_documents_give_one_row(spark, chain):
     assert normalize.tx_outputs(doubled).count() == 5
     assert normalize.tx_inputs(doubled).count() == 3
     assert normalize.coinbase_split(doubled).where(F.col("is_coinbase")).count() == 3
+
+
+def test_json_lines_export_with_corrupt_record(spark):
+    from chainlens.session import scratch_dir
+    from chainlens.sources.tables import read_json_documents
+
+    root = scratch_dir(spark, "test-json-lines")
+    spark.createDataFrame([(line,) for line in TX_LINES], "value string").coalesce(1).write.text(root)
+    docs = read_json_documents(spark, root, schemas.TX_JSON_BODY).cache()
+    good = docs.where(F.col("_corrupt_record").isNull())
+    assert sorted(r.txid for r in good.collect()) == ["c1", "c2", "c3", "t1", "t2"]
+    assert [r._corrupt_record for r in docs.where(F.col("_corrupt_record").isNotNull()).collect()] == ["{bad"]
+    values = {r.txid: [o.value for o in r.vout] for r in good.collect()}
+    assert values["t2"] == [Decimal("12.30000000"), Decimal("1E-8")]
+
+
+def test_blocks_at_a_set_of_heights(spark, chain):
+    from chainlens.operators.loading import blocks_in_heights
+
+    blocks, _, _ = chain
+    heights = spark.createDataFrame([(1,), (3,), (9,)], "height long")
+    assert sorted(r.hash for r in blocks_in_heights(blocks, heights).collect()) == ["h1", "h3"]
