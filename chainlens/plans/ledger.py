@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainlens.operators import normalize
 from chainlens.plans.common import LedgerData
+from chainlens.session import scratch_dir
 from chainlens.sources import raw_docs
 
 
@@ -35,8 +36,14 @@ def tx_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_tx_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity and summary of every raw JSON transaction document."""
-    return raw_docs.raw_tx_parse(LedgerData(spark, data_dir).tx_json_parsed)
+    """Validity and summary of every raw JSON transaction document.
+
+    Rejected lines are written unchanged, with file, line number and reason,
+    to a quarantine table under the session's checkpoint folder.
+    """
+    parsed = LedgerData(spark, data_dir).tx_json_parsed
+    raw_docs.tx_json_quarantine(parsed).write.mode("append").parquet(f"{scratch_dir(spark, 'quarantine')}/tx_json")
+    return raw_docs.raw_tx_parse(parsed)
 
 
 def raw_block_scan(spark: SparkSession, data_dir: str) -> DataFrame:
