@@ -237,3 +237,11 @@ def block_reward_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOBS = JOBS + ("miner_share_forecast", "block_reward_anomalies")
+
+
+def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: transactions with a known fee, total fees, largest and smallest fee."""
+    return spends.daily_fees(LedgerData(spark, data_dir).transactions)
+
+
+JOBS = JOBS + ("daily_fees",)
