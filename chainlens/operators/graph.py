@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.ledger import is_coinbase
 from chainlens.operators import normalize
-from chainlens.operators.ordered import quantile_buckets
+from chainlens.operators.ordered import bucket_count, quantile_buckets
 
 class Rounds:
     """Stores each round's rows with ``checkpoint()`` and returns their counts.
@@ -227,7 +227,7 @@ def _bucket_depths(nodes: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
 
 
 def spend_depth(
-    nodes: DataFrame, edges: DataFrame, rounds: Rounds, buckets: int = 16, max_rounds: int | None = None
+    nodes: DataFrame, edges: DataFrame, rounds: Rounds, buckets: int | None = None, max_rounds: int | None = None
 ) -> DataFrame:
     """Longest chain of spends leading to each transaction: txid, depth, parents.
 
@@ -240,9 +240,14 @@ def spend_depth(
     the longest chain crosses bucket boundaries. If they still change after
     ``max_rounds`` (a cycle across buckets), the exact layer-by-layer
     computation is used instead.
+
+    Each bucket is one task's work, so by default the number of buckets
+    grows with the data (at least 16, about ``ROWS_PER_BUCKET`` transactions
+    each); more buckets mean more parallel work per round and more rounds.
     """
-    max_rounds = max_rounds or 4 * buckets + 4
     base = nodes.select("txid", "time").dropDuplicates(["txid"])
+    buckets = buckets or bucket_count(base, 16)
+    max_rounds = max_rounds or 4 * buckets + 4
     placed, _ = rounds.keep(base.withColumn("b", quantile_buckets(base, "time", buckets)).select("txid", "b"))
     e = (
         edges.join(placed.select(F.col("txid").alias("parent"), F.col("b").alias("pb")), "parent")

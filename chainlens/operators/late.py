@@ -37,7 +37,7 @@ def classify(
     slide: int | None = None,
     delay: int = DEFAULT_DELAY,
     carried_max: Column | None = None,
-    buckets: int = 32,
+    buckets: int | None = None,
 ) -> DataFrame:
     """First copies of valid messages with their watermark and lateness.
 
@@ -77,7 +77,11 @@ def final_windows(placed: DataFrame, final_watermark: Column) -> DataFrame:
 
 
 def replay(
-    valid: DataFrame, size: int = conc.HOUR, slide: int | None = None, delay: int = DEFAULT_DELAY, buckets: int = 32
+    valid: DataFrame,
+    size: int = conc.HOUR,
+    slide: int | None = None,
+    delay: int = DEFAULT_DELAY,
+    buckets: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Replay a whole feed: (emitted monitor rows, late messages)."""
     classified = classify(valid, size, slide, delay, buckets=buckets)

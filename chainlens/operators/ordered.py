@@ -23,14 +23,27 @@ def _sort_key(df: DataFrame, col: str) -> Column:
     return c.cast("double")
 
 
-def quantile_buckets(df: DataFrame, col: str, buckets: int, rel_error: float = 0.001) -> Column:
+ROWS_PER_BUCKET = 2_000_000
+"""Target rows per bucket when the number of buckets is derived from the data."""
+
+
+def bucket_count(df: DataFrame, minimum: int, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
+    """At least ``minimum`` buckets, more as the data grows (one count pass)."""
+    return max(minimum, -(-df.count() // rows_per_bucket))
+
+
+def quantile_buckets(df: DataFrame, col: str, buckets: int | None, rel_error: float = 0.001) -> Column:
     """A bucket number that never decreases along ``col`` (0 .. buckets-1).
 
     The cut points are approximate quantiles: one small pass over ``col``,
-    returning at most ``buckets - 1`` numbers to the driver.
+    returning at most ``buckets - 1`` numbers to the driver. ``None`` picks
+    the count from the data size (see ``bucket_count``), so each bucket stays
+    around ``ROWS_PER_BUCKET`` rows however large the input.
     """
     key = _sort_key(df, col)
     probe = df.select(key.alias("_k")).where(F.col("_k").isNotNull())
+    if buckets is None:
+        buckets = bucket_count(probe, 32)
     cuts = sorted(set(probe.approxQuantile("_k", [i / buckets for i in range(1, buckets)], rel_error))) if buckets > 1 else []
     bucket = F.lit(0)
     for cut in cuts:
@@ -39,7 +52,7 @@ def quantile_buckets(df: DataFrame, col: str, buckets: int, rel_error: float = 0
 
 
 def prefix_max_before(
-    df: DataFrame, order_cols: list[str], value_col: str, out_col: str = "prior_max", buckets: int = 32
+    df: DataFrame, order_cols: list[str], value_col: str, out_col: str = "prior_max", buckets: int | None = None
 ) -> DataFrame:
     """Add ``out_col``: the max of ``value_col`` over rows strictly earlier in ``order_cols``.
 
@@ -60,7 +73,9 @@ def prefix_max_before(
     )
 
 
-def previous_values(df: DataFrame, order_col: str, value_col: str, n: int, out_col: str = "previous", buckets: int = 32) -> DataFrame:
+def previous_values(
+    df: DataFrame, order_col: str, value_col: str, n: int, out_col: str = "previous", buckets: int | None = None
+) -> DataFrame:
     """Add ``out_col``: the ``value_col`` of the up to ``n`` rows just before each row.
 
     Values are listed in ``order_col`` order, oldest first. Rows are cut into
@@ -89,7 +104,9 @@ def previous_values(df: DataFrame, order_col: str, value_col: str, n: int, out_c
     return joined.withColumn(out_col, F.transform(last_n, lambda x: x.getField("v"))).drop("_b", "_own", "_halo")
 
 
-def global_rank(df: DataFrame, order: list[tuple[str, bool]], out_col: str = "rank", buckets: int = 32) -> DataFrame:
+def global_rank(
+    df: DataFrame, order: list[tuple[str, bool]], out_col: str = "rank", buckets: int | None = None
+) -> DataFrame:
     """Number rows 1..n in a total order without a single-task window.
 
     ``order`` lists (column, ascending) pairs; the first must be numeric and
