@@ -1,11 +1,11 @@
 """Traversals of the spend graph: common-input clusters, taint and spend depth.
 
 Each traversal is a loop of DataFrame rounds. Every round touches only the
-rows that changed (a frontier), and its result is written as a table in a
-scratch folder under the session's checkpoint folder, which cuts the lineage
-so a lost executor recomputes one round, not the whole loop. The number of rounds is the depth
-of the traversal: a few for clusters (labels jump to their label's label),
-the longest chain of spends for taint and depth.
+rows that changed (a frontier) and is stored with ``checkpoint()`` in the
+session's checkpoint folder, which cuts the lineage so a lost executor
+recomputes one round, not the whole loop. Clusters take a few rounds (labels
+jump to their label's label); taint takes one round per hop; spend depth
+takes about one round per time bucket (see ``spend_depth``).
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from chainlens.functions.ledger import is_coinbase
 from chainlens.operators import normalize
 from chainlens.operators.ordered import bucket_count, quantile_buckets
 
+
 class Rounds:
     """Stores each round's rows with ``checkpoint()`` and returns their counts.
 
