@@ -42,10 +42,20 @@ def trailing_batch(
 
 
 def start_trailing_view(
-    messages: DataFrame, root: str, size: int = conc.HOUR, tick: int = 20, clock=_time.time
+    messages: DataFrame,
+    root: str,
+    size: int = conc.HOUR,
+    tick: int = 20,
+    clock=_time.time,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the live view with a ``tick``-second processing-time trigger."""
+    """Start the live view; by default it triggers every ``tick`` seconds.
+
+    ``clock`` gives the current epoch time at each batch; the view's end is
+    that time rounded down to the tick.
+    """
     spark = messages.sparkSession
+    trigger = trigger or {"processingTime": f"{tick} seconds"}
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         now = int(clock())
@@ -54,6 +64,6 @@ def start_trailing_view(
     return (
         messages.writeStream.foreachBatch(_apply)
         .option("checkpointLocation", f"{root}/_checkpoint")
-        .trigger(processingTime=f"{tick} seconds")
+        .trigger(**trigger)
         .start()
     )

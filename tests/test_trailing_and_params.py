@@ -73,3 +73,18 @@ def test_blocks_at_heights_range(spark, sf001):
     assert got.count() == want
     assert got.agg(F.max("height")).first()[0] <= lo + 9
     assert math.isclose(loading.blocks_at_heights(spark, sf001, lo + 5, lo + 4).count(), 0)
+
+
+def test_trailing_view_stream_uses_the_clock(spark, sf001):
+    from chainlens import schemas
+    from chainlens.streaming import start_trailing_view
+
+    root = scratch_dir(spark, "test-trailing-stream")
+    LedgerTables(spark, sf001).block_feed().write.parquet(f"{root}/in")
+    t_max = feed_ops.valid_blocks(LedgerData(spark, sf001).feed_decoded).agg(F.max("time")).first()[0]
+    stream = spark.readStream.schema(schemas.FEED).parquet(f"{root}/in")
+    q = start_trailing_view(stream, f"{root}/view", clock=lambda: t_max + 15, trigger={"availableNow": True})
+    q.awaitTermination()
+    row = spark.read.parquet(f"{root}/view/live_view").first()
+    assert row.window_end == t_max + 15 - (t_max + 15) % 20
+    assert row.window_end - row.window_start == 3600 and row.blocks >= 1
