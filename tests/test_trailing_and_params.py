@@ -83,8 +83,8 @@ def test_trailing_view_stream_uses_the_clock(spark, sf001):
     LedgerTables(spark, sf001).block_feed().write.parquet(f"{root}/in")
     t_max = feed_ops.valid_blocks(LedgerData(spark, sf001).feed_decoded).agg(F.max("time")).first()[0]
     stream = spark.readStream.schema(schemas.FEED).parquet(f"{root}/in")
-    q = start_trailing_view(stream, f"{root}/view", clock=lambda: t_max + 15, trigger={"availableNow": True})
+    q = start_trailing_view(stream, f"{root}/view", clock=lambda: t_max + 20, trigger={"availableNow": True})
     q.awaitTermination()
     row = spark.read.parquet(f"{root}/view/live_view").first()
-    assert row.window_end == t_max + 15 - (t_max + 15) % 20
+    assert row.window_end == t_max + 20 - (t_max + 20) % 20
     assert row.window_end - row.window_start == 3600 and row.blocks >= 1
