@@ -81,3 +81,17 @@ def test_sliding_equals_tumbling_when_slide_is_size(spark):
 def test_slide_must_divide_size():
     with pytest.raises(ValueError):
         conc.assign_windows(None, 3600, 1300)
+
+
+def test_split_ranking_equals_single_range(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = []
+    for w in range(3):
+        for i in range(60 if w == 1 else 5):
+            rows.append((f"h{w}-{i}", i, w * 3600 + i, 1, f"m{rnd.randrange(40):02d}", Decimal(rnd.randrange(1, 9))))
+    totals = conc.window_totals(spark.createDataFrame(rows, schemas.BTC_BLOCK))
+    whole = sorted(map(tuple, conc.rank_miners(totals).select("window_start", "miner", "rank").collect()))
+    split = sorted(map(tuple, conc.rank_miners(totals, split_at=10, parts=4).select("window_start", "miner", "rank").collect()))
+    assert split == whole
