@@ -15,6 +15,7 @@ from chainlens import schemas
 from chainlens.functions.exact import exact_ratio, sats
 from chainlens.functions.ledger import NONSTANDARD
 from chainlens.functions.timecols import floor_to, utc_day
+from chainlens.operators.ordered import rank_within
 
 
 def daily_ledger_summary(blocks: DataFrame, meta: DataFrame, outputs: DataFrame) -> DataFrame:
@@ -122,18 +123,13 @@ def herfindahl_index(blocks: DataFrame) -> DataFrame:
 def nakamoto_coefficient(blocks: DataFrame) -> DataFrame:
     """Per UTC day with rewards: fewest miners whose totals exceed half the day's total."""
     per = miner_day_totals(blocks)
-    w = Window.partitionBy("day").orderBy(F.col("x").desc(), F.col("miner").asc())
-    day_w = Window.partitionBy("day")
-    ranked = per.select(
-        "day",
-        "x",
-        F.row_number().over(w).alias("k"),
-        F.sum("x").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("running"),
-        F.sum("x").over(day_w).alias("s"),
-        F.max("x").over(day_w).alias("xmax"),
-    ).where(F.col("s") > 0)
-    return ranked.where(F.col("running") * 2 > F.col("s")).groupBy("day").agg(
-        F.min("k").cast("int").alias("nakamoto"), F.first(exact_ratio("xmax", "s")).alias("top_share")
+    totals = per.groupBy("day").agg(F.sum("x").alias("s"), F.max("x").alias("xmax"))
+    ranked = rank_within(per, "day", "x", "miner", descending=True, out_col="k", running_col="running")
+    return (
+        ranked.join(totals, "day")
+        .where((F.col("s") > 0) & (F.col("running") * 2 > F.col("s")))
+        .groupBy("day")
+        .agg(F.min("k").cast("int").alias("nakamoto"), F.first(exact_ratio("xmax", "s")).alias("top_share"))
     )
 
 

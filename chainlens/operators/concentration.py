@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.functions.exact import exact_ratio, floor_div, half_even_ratio, sats
+from chainlens.operators.ordered import SPLIT_AT, SPLIT_PARTS, rank_within
 
 HOUR = 3600
 
@@ -81,41 +82,14 @@ def aggregate_placed(
     )
 
 
-SPLIT_AT = 100_000
-"""Miners in one window above which its ranking is split across tasks."""
-
-SPLIT_PARTS = 16
-
-
 def rank_miners(totals: DataFrame, split_at: int = SPLIT_AT, parts: int = SPLIT_PARTS) -> DataFrame:
     """Number miners 1..n within each window by (reward_sum, miner) ascending.
 
-    A window with more than ``split_at`` miners is cut into ``parts`` ranges
-    of reward_sum at approximate quantiles; each range is numbered in its own
-    task and offset by the sizes of the lower ranges. Ordinary windows stay
-    in one range, so a window holding most of the blocks is never sorted in
-    a single task.
+    A window with more than ``split_at`` miners is ranked in ``parts``
+    ranges at once (see ``chainlens.operators.ordered.rank_within``), so a
+    window holding most of the blocks is never sorted in a single task.
     """
-    probs = [i / parts for i in range(1, parts)]
-    stats = totals.groupBy("window_start").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx("reward_sum", probs, 1000).alias("_cuts"),
-    )
-    cuts = F.when(F.col("_n") > F.lit(split_at), F.col("_cuts")).otherwise(F.array().cast("array<decimal(28,8)>"))
-    placed = totals.join(stats.select("window_start", cuts.alias("_cuts")), "window_start").withColumn(
-        "_part", F.size(F.filter("_cuts", lambda c: c <= F.col("reward_sum")))
-    )
-    local_w = Window.partitionBy("window_start", "_part").orderBy(F.col("reward_sum").asc(), F.col("miner").asc())
-    local = placed.withColumn("_local", F.row_number().over(local_w))
-    sizes = placed.groupBy("window_start", "_part").agg(F.count(F.lit(1)).alias("_size"))
-    # At most ``parts`` rows per window.
-    lower = Window.partitionBy("window_start").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("window_start", "_part", F.coalesce(F.sum("_size").over(lower), F.lit(0)).alias("_offset"))
-    return (
-        local.join(offsets, ["window_start", "_part"])
-        .withColumn("rank", (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_cuts", "_part", "_local", "_offset")
-    )
+    return rank_within(totals, "window_start", "reward_sum", "miner", split_at=split_at, parts=parts)
 
 
 def window_metrics(totals: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _sort_key(df: DataFrame, col: str) -> Column:
@@ -127,3 +128,58 @@ def global_rank(
         .withColumn(out_col, (F.col("_offset") + F.col("_local")).cast("int"))
         .drop("_k", "_b", "_local", "_offset")
     )
+
+
+SPLIT_AT = 100_000
+"""Group size above which ``rank_within`` ranks a group in several ranges."""
+
+SPLIT_PARTS = 16
+
+
+def rank_within(
+    df: DataFrame,
+    group: str,
+    value: str,
+    tiebreak: str,
+    descending: bool = False,
+    out_col: str = "rank",
+    running_col: str | None = None,
+    split_at: int = SPLIT_AT,
+    parts: int = SPLIT_PARTS,
+) -> DataFrame:
+    """Number rows 1..n within each ``group`` by ``value`` (then ``tiebreak`` ascending).
+
+    With ``running_col``, also the running sum of ``value`` in that order. A
+    group larger than ``split_at`` is cut into ``parts`` ranges of ``value``
+    at approximate quantiles (one ``percentile_approx`` per group); each range
+    is numbered in its own task and offset by the sizes (and sums) of the
+    ranges before it, so one very large group is never sorted in one task.
+    Smaller groups stay in a single range.
+    """
+    vtype = df.schema[value].dataType
+    probs = [i / parts for i in range(1, parts)]
+    stats = df.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, probs, 1000).alias("_cuts")
+    )
+    cuts = F.when(F.col("_n") > F.lit(split_at), F.col("_cuts")).otherwise(F.array().cast(T.ArrayType(vtype)))
+    v = F.col(value)
+    part = F.size(F.filter("_cuts", (lambda c: c > v) if descending else (lambda c: c <= v)))
+    placed = df.join(stats.select(group, cuts.alias("_cuts")), group).withColumn("_part", part).drop("_cuts")
+    order = [v.desc() if descending else v.asc(), F.col(tiebreak).asc()]
+    local_w = Window.partitionBy(group, "_part").orderBy(*order)
+    local = placed.withColumn("_local", F.row_number().over(local_w))
+    if running_col:
+        local = local.withColumn("_lsum", F.sum(value).over(local_w.rowsBetween(Window.unboundedPreceding, 0)))
+    sizes = placed.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_size"), F.sum(value).alias("_sum"))
+    # At most ``parts`` rows per group.
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        group,
+        "_part",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_off"),
+        F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_soff"),
+    )
+    out = local.join(offsets, [group, "_part"]).withColumn(out_col, (F.col("_off") + F.col("_local")).cast("int"))
+    if running_col:
+        out = out.withColumn(running_col, F.col("_soff") + F.col("_lsum"))
+    return out.drop("_part", "_local", "_lsum", "_off", "_soff")

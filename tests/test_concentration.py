@@ -95,3 +95,16 @@ def test_split_ranking_equals_single_range(spark):
     whole = sorted(map(tuple, conc.rank_miners(totals).select("window_start", "miner", "rank").collect()))
     split = sorted(map(tuple, conc.rank_miners(totals, split_at=10, parts=4).select("window_start", "miner", "rank").collect()))
     assert split == whole
+
+
+def test_split_running_sums_equal_single_range(spark):
+    from chainlens.operators.ordered import rank_within
+
+    rows = [("d1" if i % 3 else "d2", f"m{i:03d}", Decimal(i % 7 + 1)) for i in range(90)]
+    df = spark.createDataFrame(rows, "day string, miner string, x decimal(38,0)")
+    cols = ["day", "miner", "k", "running"]
+    whole = sorted(map(tuple, rank_within(df, "day", "x", "miner", True, "k", "running").select(*cols).collect()))
+    split = sorted(
+        map(tuple, rank_within(df, "day", "x", "miner", True, "k", "running", split_at=5, parts=4).select(*cols).collect())
+    )
+    assert split == whole
