@@ -245,15 +245,13 @@ def spend_depth(
     Each bucket is one task's work, so by default the number of buckets
     grows with the data (at least 16, about ``ROWS_PER_BUCKET`` transactions
     each); more buckets mean more parallel work per round and more rounds.
+    Transactions of one block share a time and so a bucket: chains inside a
+    block are resolved within one pass instead of one round per hop.
     """
-    # Ties in time (one block's transactions) are spread by a hash of the
-    # txid, so even a block holding a large share of all transactions is cut
-    # across buckets; the bucketing only affects how fast depths converge.
-    spread = (F.abs(F.xxhash64("txid")) % 1_000_000).cast("double") / 1_000_000
-    base = nodes.select("txid", (F.col("time").cast("double") + spread).alias("key")).dropDuplicates(["txid"])
+    base = nodes.select("txid", "time").dropDuplicates(["txid"])
     buckets = buckets or bucket_count(base, 16)
     max_rounds = max_rounds or 4 * buckets + 4
-    placed, _ = rounds.keep(base.withColumn("b", quantile_buckets(base, "key", buckets)).select("txid", "b"))
+    placed, _ = rounds.keep(base.withColumn("b", quantile_buckets(base, "time", buckets)).select("txid", "b"))
     e = (
         edges.join(placed.select(F.col("txid").alias("parent"), F.col("b").alias("pb")), "parent")
         .join(placed.select(F.col("txid").alias("child"), F.col("b").alias("cb")), "child")
