@@ -34,7 +34,7 @@ def share_forecast(blocks: DataFrame, alpha: float = 0.3, min_share: float = 0.0
     days = day_tot.select("day", F.row_number().over(Window.orderBy("day")).alias("j"))
     span = days.agg(F.max("j").alias("L"), F.max("day").alias("last_day"))
     shares = per.join(day_tot, "day").join(days, "day").select("miner", "day", "j", exact_ratio("x", "s").alias("share"))
-    overall = per.groupBy("miner").agg(F.sum("x").alias("mx")).crossJoin(per.agg(F.sum("x").alias("tx")))
+    overall = per.groupBy("miner").agg(F.sum("x").alias("mx")).crossJoin(F.broadcast(per.agg(F.sum("x").alias("tx"))))
     large = overall.where(F.col("mx") >= F.col("tx") * F.lit(min_share)).select("miner")
     decay = 1.0 - alpha
     fitted = (
@@ -71,7 +71,7 @@ def reward_anomalies(history: DataFrame, blocks: DataFrame, z_limit: float = 6.0
     mad = (
         history.crossJoin(F.broadcast(med))
         .agg(F.percentile_approx(F.abs(F.col("rewards").cast("double") - F.col("median")), 0.5, accuracy).alias("mad"))
-        .crossJoin(med)
+        .crossJoin(F.broadcast(med))
     )
     known = history.select("miner").distinct().withColumn("known", F.lit(True))
     scale = F.greatest(F.col("mad") * F.lit(1.4826), F.lit(1e-8))

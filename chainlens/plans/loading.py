@@ -59,7 +59,8 @@ def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     last = d.block_docs.agg(F.max("height").alias("last_height"))
     num_tx = d.transactions.select("txid").distinct().agg(F.count(F.lit(1)).alias("num_tx"))
     num_blocks = d.block_docs.select("hash").distinct().agg(F.count(F.lit(1)).alias("num_blocks"))
-    return last.crossJoin(num_tx).crossJoin(num_blocks)
+    # Three one-row aggregates side by side.
+    return last.crossJoin(F.broadcast(num_tx)).crossJoin(F.broadcast(num_blocks))
 
 
 def dedup_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
