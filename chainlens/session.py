@@ -37,6 +37,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+_scratch: set[str] = set()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
-    return f"{checkpoint_root(spark)}/chainlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    path = f"{checkpoint_root(spark)}/chainlens/{purpose}-{uuid.uuid4().hex[:12]}"
+    _scratch.add(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``scratch_dir`` named in this process; nothing may still read it."""
+    _scratch.remove(path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
