@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import bpe, contamination, language, licences, personal_data, simhash, token_counts
+from chainlens.llm import bpe, contamination, language, licences, personal_data, repeats, simhash, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -59,3 +59,9 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """Licence texts and notices in every document: one row for each."""
     found = F.explode(licences.find_licences(F.col("text"))).alias("l")
     return table(spark, folder, "documents").select("doc_id", found).select("doc_id", "l.*")
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 or more words that an earlier document has, as a digest."""
+    rows = repeats.without_repeats(table(spark, folder, "documents"), window=13)
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
