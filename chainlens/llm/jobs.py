@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import bpe, contamination, language, licences, personal_data, repeats, simhash, token_counts
+from chainlens.llm import bpe, contamination, katz, language, licences, personal_data, repeats, simhash, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -65,3 +65,12 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 13 or more words that an earlier document has, as a digest."""
     rows = repeats.without_repeats(table(spark, folder, "documents"), window=13)
     return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model learned from six of seven folds."""
+    docs = table(spark, folder, "documents")
+    held_out = F.coalesce(language.remainder(F.col("doc_id"), 7) == 2, F.lit(False))
+    model = katz.fit(docs.where(~held_out))
+    rows = katz.score(docs.select(F.col("doc_id").alias("id"), "text"), model).withColumnRenamed("id", "doc_id")
+    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
