@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import bpe, contamination, katz, language, licences, personal_data, repeats, simhash, token_counts
+from chainlens.llm import bpe, contamination, katz, language, licences, neighbours, personal_data, repeats, simhash, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -74,3 +74,9 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     model = katz.fit(docs.where(~held_out))
     rows = katz.score(docs.select(F.col("doc_id").alias("id"), "text"), model).withColumnRenamed("id", "doc_id")
     return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest others of every embedding whose id is divisible by 20."""
+    rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return neighbours.nearest(rows, F.col("id") % 20 == 0, k=20).withColumnRenamed("id", "vec_id")
