@@ -48,8 +48,14 @@ class FMIndex:
         return base + self._down(number, low), base + self._down(number, high)
 
     def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The range of suffixes that start with each row of ``patterns``."""
+        """The range of suffixes that start with each row of ``patterns``, which all occur in the text.
+
+        Once a single suffix is left, the search for that pattern ends: its only
+        place is its own, and the suffix is one that begins within it.
+        """
         low, high = np.zeros(len(patterns), np.int64), np.full(len(patterns), len(self.suffixes), np.int64)
+        live = np.arange(len(patterns))
         for column in patterns.T[::-1]:
-            low, high = self.extend(column, low, high)
+            low[live], high[live] = self.extend(column[live], low[live], high[live])
+            live = live[high[live] - low[live] > 1]
         return low, high

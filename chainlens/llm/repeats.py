@@ -19,12 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.fm_index import FMIndex
-from chainlens.llm.words import _powers, sequence_hashes, words_of
+from chainlens.llm.words import _powers, sequence_hashes, word_hashes
 
 #: Words of the runs that passages are sent by.
 RUN = 3
 #: Bytes of text for each shard, and bytes whose passages are packed together.
-SHARD_BYTES, PACK_BYTES = 8 << 20, 16 << 20
+SHARD_BYTES, PACK_BYTES = 8 << 20, 8 << 20
 
 NO_ID = (1 << 63) - 1  # a null id counts as later than every other
 
@@ -40,8 +40,8 @@ def _smallest_runs(runs: np.ndarray, width: int) -> np.ndarray:
 
 def _pack(ids: np.ndarray, marks: np.ndarray, texts: pa.Array, window: int, shards: int) -> Iterator[tuple[int, bytes]]:
     """The passages of some documents, packed for each shard; equal passages are packed once."""
-    found = words_of(texts)
-    hashes, owner = found.hashes(), found.text_of_word()
+    hashes, sizes, first_word = word_hashes(texts)
+    owner = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first_word))
     if len(hashes) < window:
         return
     least = _smallest_runs(sequence_hashes(hashes, RUN), window - RUN + 1)
@@ -59,7 +59,7 @@ def _pack(ids: np.ndarray, marks: np.ndarray, texts: pa.Array, window: int, shar
     new = np.r_[True, (content[1:] != content[:-1]) | (shard[1:] != shard[:-1])] if len(start) else np.zeros(0, bool)
 
     plain = b" ".join(b" ".join(x.as_buffer().to_pybytes() for x in texts.cast(pa.binary())).split())
-    place = np.r_[0, np.cumsum(found.end - found.start + 1)]
+    place = np.r_[0, np.cumsum(sizes + 1, dtype=np.int64)]
     limits = np.searchsorted(shard, np.arange(shards + 1))
     for k in np.flatnonzero(np.diff(limits)).tolist():
         own = slice(limits[k], limits[k + 1])
@@ -72,7 +72,7 @@ def _pack(ids: np.ndarray, marks: np.ndarray, texts: pa.Array, window: int, shar
             (np.cumsum(first) - 1).astype(np.uint32),
             ids[doc],
             marks[doc],
-            (start[own] - found.first[doc]).astype(np.uint32),
+            (start[own] - first_word[doc]).astype(np.uint32),
         )
         yield k, zstandard.compress(pickle.dumps(rows, 5), 3)
 
@@ -85,14 +85,15 @@ def _first_owners(passages: list[list[int]], earliest: np.ndarray, window: int)
     index = FMIndex(text, window)
     windows = np.concatenate([np.arange(b, b + n - window + 1) for b, n in zip(begin, sizes)])
     low, high = index.search(text[windows[:, None] + np.arange(window)])
-    owner = earliest[np.searchsorted(begin, index.suffixes, "right") - 1]
-    ranges, which = np.unique(low, return_inverse=True)
-    top = np.zeros(len(ranges), np.int64)
-    top[which] = high
-    # Ranges of different windows don't overlap; the minimum over each is taken from its start to its end.
-    cuts = np.c_[ranges, top].reshape(-1)
-    least = np.minimum.reduceat(np.r_[owner, NO_ID], cuts)[::2]
-    return np.split(least[which], np.cumsum(sizes - window + 1)[:-1])
+    first = np.repeat(earliest, sizes - window + 1)  # right for windows that occur once
+    often = np.flatnonzero(high - low > 1)
+    if len(often):
+        owner = earliest[np.searchsorted(begin, index.suffixes, "right") - 1]
+        ranges, one, which = np.unique(low[often], return_index=True, return_inverse=True)
+        # Ranges of different windows don't overlap; the minimum over each is taken from its start to its end.
+        cuts = np.c_[ranges, high[often][one]].reshape(-1)
+        first[often] = np.minimum.reduceat(np.r_[owner, NO_ID], cuts)[::2][which]
+    return np.split(first, np.cumsum(sizes - window + 1)[:-1])
 
 
 def _shard_repeats(packs: list[bytes], window: int) -> tuple[np.ndarray, ...]:

@@ -114,3 +114,17 @@ def words_of(texts: pa.Array, table: np.ndarray = SAME) -> Words:
     start = np.flatnonzero(after & (~before | cut))
     end = np.flatnonzero(before & (~after | cut))
     return Words(data, np.searchsorted(start, offsets), start, end)
+
+
+def word_hashes(texts: pa.Array, table: np.ndarray = SAME) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash and the length of every word, and the number of each text's first word; one more at the end.
+
+    Chunk by chunk, so that long arrays need little besides what is returned.
+    """
+    hashes, sizes, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+    for _, part in chunks(texts.fill_null("") if texts.null_count else texts):
+        found = words_of(part, table)
+        hashes.append(found.hashes())
+        sizes.append((found.end - found.start).astype(np.int32))
+        counts.append(np.diff(found.first))
+    return np.concatenate(hashes), np.concatenate(sizes), np.r_[0, np.cumsum(np.concatenate(counts))]
