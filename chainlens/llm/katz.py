@@ -12,6 +12,7 @@ few thousand documents, and get sums back.
 
 from __future__ import annotations
 
+import hashlib
 import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,13 +23,13 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm.words import LOWER, chunks, words_of
+from chainlens.llm.words import LOWER, chunks, word_hashes
 from chainlens.session import scratch_dir
 
 #: Words with a number of their own, and up to which count pairs are discounted.
 VOCABULARY, DISCOUNTED = 1 << 16, 5
 #: Bytes of text for each part of the tables while texts are scored, and bytes packed together.
-SHARD_BYTES, PACK_BYTES = 64 << 20, 16 << 20
+SHARD_BYTES, PACK_BYTES = 32 << 20, 8 << 20
 
 #: Word hashes have the top bit set, pairs of word numbers don't.
 _WORD = np.uint64(1 << 63)
@@ -38,11 +39,8 @@ RARE, START, _SHIFT = 0, VOCABULARY + 1, 17
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of texts, each text closed by END, and where each text begins; one more at the end."""
-    found = words_of(texts, LOWER)
-    first = found.first + np.arange(len(found.first))
-    tokens = np.full(first[-1], END)
-    tokens[np.arange(len(found.start)) + found.text_of_word()] = found.hashes() | _WORD
-    return tokens, first
+    hashes, _, first = word_hashes(texts, LOWER)
+    return np.insert(hashes | _WORD, first[1:], END), first + np.arange(len(first))
 
 
 @dataclass
@@ -152,8 +150,8 @@ def fit(docs: DataFrame) -> KatzModel:
     return KatzModel(vocabulary, backoff, model, words)
 
 
-def _pack(ids: np.ndarray, marks: np.ndarray, texts: pa.Array, model: tuple, shards: int) -> Iterator[tuple[int, bytes]]:
-    """What some documents look up in each shard; the first shard also gets what is known without it."""
+def _pack(ids: np.ndarray, texts: pa.Array, model: tuple, shards: int) -> Iterator[tuple[int, bytes]]:
+    """What some documents look up in each shard; the first shard also gets their ids and what is known without it."""
     vocabulary, alone, backoff = model
     tokens, first = tokens_of(texts)
     numbers, before = vocabulary.pairs(tokens, first)
@@ -171,7 +169,7 @@ def _pack(ids: np.ndarray, marks: np.ndarray, texts: pa.Array, model: tuple, sha
         part = slice(limits[k], limits[k + 1])
         found, times = np.unique(keys[part], return_counts=True)
         steps = np.diff(found, prepend=np.uint64(0))
-        rows = (ids, marks, steps, times.astype(np.uint32), owner[part], (*local, np.diff(first)) if k == 0 else None)
+        rows = (steps, times.astype(np.uint32), owner[part], (ids, *local, np.diff(first)) if k == 0 else None)
         yield k, zstandard.compress(pickle.dumps(rows, 5), 3)
 
 
@@ -191,11 +189,15 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         for batch in batches:
             texts = batch["text"]
             sizes = np.cumsum([0, *(len(x.as_buffer()) for x in texts.cast(pa.binary()))])
-            ids, marks, begin = batch["id"].to_numpy(), batch["mark"].to_numpy(), 0
+            ids, begin = batch["id"].to_numpy(), 0
             while begin < len(ids):
                 end = max(begin + 1, int(np.searchsorted(sizes, sizes[begin] + PACK_BYTES, "right")) - 1)
-                for k, pack in _pack(ids[begin:end], marks[begin:end], texts.slice(begin, end - begin), needed.value, shards):
-                    yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([pack], pa.binary())], ["shard", "pack"])
+                part = texts.slice(begin, end - begin)
+                name = hashlib.blake2b(ids[begin:end].tobytes() + sizes[begin:end].tobytes() + part[0].as_buffer().to_pybytes(), digest_size=8)
+                group = int.from_bytes(name.digest(), "little", signed=True)
+                for k, pack in _pack(ids[begin:end], part, needed.value, shards):
+                    columns = [pa.array([group]), pa.array([k], pa.int32()), pa.array([pack], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(columns, ["pack_id", "shard", "pack"])
                 begin = end
 
     def look_up(packs: pa.Table, entries: pa.Table) -> pa.Table:
@@ -203,20 +205,29 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         order = np.argsort(keys)
         keys = np.r_[keys[order], END]
         values = [np.r_[entries[c].to_numpy()[order], 0] for c in ("base", "gain", "known")]
-        out = []
+        parts = []
         for pack in packs["pack"]:
-            ids, marks, steps, times, owner, local = pickle.loads(zstandard.decompress(pack.as_py()))
+            steps, times, owner, local = pickle.loads(zstandard.decompress(pack.as_py()))
             wanted = np.cumsum(steps, dtype=np.uint64)
             place = np.searchsorted(keys[:-1], wanted)
             hit = np.repeat(np.where(keys[place] == wanted, place, len(keys) - 1), times)
-            sums = [np.bincount(owner, v[hit], len(ids)) for v in values]
-            own = local or [np.zeros(len(ids))] * 4
-            columns = [*(a + b for a, b in zip(sums, own)), own[3], np.full(len(ids), float(local is not None))]
-            used = np.ones(len(ids), bool) if local else np.any([s != 0 for s in sums], axis=0)
-            out.append(pa.table([ids[used], marks[used], *(c[used].astype(np.float64) for c in columns)], names))
-        return pa.concat_tables(out) if out else pa.table([pa.array([], t) for t in (pa.int64(), pa.int32(), *[pa.float64()] * 5)], names)
-
-    names = ["id", "mark", "base", "gain", "known", "tokens", "rows"]
+            base, gain, known = (np.bincount(owner, v[hit]) for v in values)
+            used = np.flatnonzero((gain != 0) | (known != 0))
+            parts.append(pickle.dumps((used.astype(np.uint32), base[used], gain[used], known[used].astype(np.uint32), local), 5))
+        return pa.Table.from_arrays([packs["pack_id"].combine_chunks(), pa.array(parts, pa.binary())], ["pack_id", "part"])
+
+    def add_up(found: pa.Table) -> pa.Table:
+        parts = [pickle.loads(x.as_py()) for x in found["part"]]
+        known_before = [p[4] for p in parts if p[4]]  # several only if the same documents were packed again
+        ids, *sums, tokens = known_before[0]
+        sums = [x.astype(np.float64) * len(known_before) for x in sums]
+        for used, *gained, _ in parts:
+            for total, more in zip(sums, gained):
+                total[used] += more
+        rows = [ids, *(x / len(known_before) for x in sums), tokens]
+        return pa.Table.from_arrays([pa.array(np.tile(r, len(known_before))) for r in rows], names)
+
+    names = ["id", "base", "gain", "known", "tokens"]
     shard = lambda key: F.expr(f"cast(pmod(cast({key} as decimal(20)) + if({key} < 0, 18446744073709551616, 0), {shards}) as int)")
     rare = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": vocabulary.words.view(np.int64)}))) if len(vocabulary.words) else None
     words = model.words.join(rare, "key", "left_anti") if rare is not None else model.words
@@ -229,19 +240,15 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     entries = words.unionByName(pairs).withColumn("shard", shard("key"))
 
     null_id = -(1 << 63)
-    rows = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(null_id)).alias("id"), F.hash("text").alias("mark"), F.coalesce("text", F.lit("")).alias("text"))
-    packs = rows.mapInArrow(packed, "shard int, pack binary")
-    kind = "id long, mark int, " + ", ".join(f"{c} double" for c in names[2:])
-    sums = packs.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(look_up, kind)
-    total = sums.groupBy("id", "mark").agg(*(F.sum(c).alias(c) for c in names[2:]))
-    # Rows with equal id and text were summed together; each comes back by itself.
-    each = total.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))))
-    per_row = {c: F.col(c) / F.col("rows") for c in ("base", "gain", "known", "tokens")}
+    rows = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(null_id)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    packs = rows.mapInArrow(packed, "pack_id long, shard int, pack binary")
+    parts = packs.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(look_up, "pack_id long, part binary")
+    total = parts.groupBy("pack_id").applyInArrow(add_up, "id long, base double, gain double, known double, tokens long")
     below = float(np.log10(vocabulary.total + vocabulary.types + 1))
-    return each.select(
+    return total.select(
         F.when(F.col("id") != null_id, F.col("id")).alias("id"),
-        F.round(per_row["tokens"]).cast("long").alias("n_tokens"),
-        F.round(per_row["known"]).cast("long").alias("n_known"),
-        (per_row["base"] - per_row["tokens"] * below).alias("base_score"),
-        per_row["gain"].alias("score"),
+        F.col("tokens").alias("n_tokens"),
+        F.round("known").cast("long").alias("n_known"),
+        (F.col("base") - F.col("tokens") * below).alias("base_score"),
+        F.col("gain").alias("score"),
     )
