@@ -117,7 +117,7 @@ class CountingPieces(dict):
     there, relative to the count now.
     """
 
-    STATES, PIECES = 100_000, 400_000
+    STATES, PIECES = 250_000, 800_000
 
     def __init__(self, bpe: ByteBPE):
         self.bpe = bpe
