@@ -74,10 +74,10 @@ _NUMBER = "|".join(DIGITS)
 _DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+"
 _AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
 _PART = r"[^\W_][\w-]*"
-#: What the transducer rewrites. A bare "at" counts only before a domain with a disguised dot,
+#: What the transducer rewrites. A bare "at" counts only before a domain with a disguised dot, not before an article,
 #: a digit's name only beside another one, and "plus" only before a digit.
 _DISGUISE = re.compile(
-    rf"(?P<at>{_AT}|(?<=\w)\s+at\s+(?={_PART}(?:\.{_PART})*(?:{_DOT}){_PART}))"
+    rf"(?P<at>{_AT}|(?<=\w)\s+at\s+(?!(?:an?|the|this|that)\s)(?={_PART}(?:\.{_PART})*(?:{_DOT}){_PART}))"
     rf"|(?P<dot>{_DOT})"
     rf"|(?P<plus>\bplus\s+(?=[0-9]|(?:{_NUMBER})\b))"
     rf"|(?P<digit>\b(?:{_NUMBER})\b(?=[\s().-]+(?:[0-9]|(?:{_NUMBER})\b))|(?<=[\s().-])(?:{_NUMBER})\b)"
