@@ -45,11 +45,17 @@ def quantile_buckets(df: DataFrame, col: str, buckets: int | None, rel_error: fl
     probe = df.select(key.alias("_k")).where(F.col("_k").isNotNull())
     if buckets is None:
         buckets = bucket_count(probe, 32)
+    rel_error = min(rel_error, 1 / (4 * buckets))  # so that buckets keep shrinking as their number grows
     cuts = sorted(set(probe.approxQuantile("_k", [i / buckets for i in range(1, buckets)], rel_error))) if buckets > 1 else []
-    bucket = F.lit(0)
-    for cut in cuts:
-        bucket = bucket + F.when(key >= F.lit(cut), 1).otherwise(0)
-    return bucket
+
+    def place(low: int, high: int) -> Column:
+        """The number of cuts at or below the key, by halving: as deep as the logarithm of their number."""
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        return F.when(key >= F.lit(cuts[middle]), place(middle + 1, high)).otherwise(place(low, middle))
+
+    return place(0, len(cuts))
 
 
 def prefix_max_before(

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
+from chainlens.functions.jsontext import field_has_type, is_json_object
 
 REASON_BLANK = "blank"
 REASON_NOT_JSON = "not_json"
@@ -40,8 +41,9 @@ def reject_reason(doc: Column, body: Column) -> Column:
     """Why a JSON text document is rejected, or null when it is valid."""
     return (
         F.when(doc.isNull() | doc.rlike(r"^\s*$"), F.lit(REASON_BLANK))
-        .when(F.json_object_keys(doc).isNull(), F.lit(REASON_NOT_JSON))
+        .when(~is_json_object(doc), F.lit(REASON_NOT_JSON))
         .when(_body_missing(body), F.lit(REASON_MISSING))
+        .when(~(field_has_type(doc, "txid", "string") & field_has_type(doc, "blockhash", "string")), F.lit(REASON_MISSING))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
+from chainlens.functions.jsontext import field_has_type, is_json_object
 
 REASON_NULL = "null_value"
 REASON_NOT_JSON = "not_json"
@@ -39,10 +40,6 @@ def kafka_messages(kafka_df: DataFrame) -> DataFrame:
     )
 
 
-def is_json_object(value: Column) -> Column:
-    return value.isNotNull() & F.json_object_keys(value).isNotNull()
-
-
 def parse_topic_rows(messages: DataFrame, topic: str) -> DataFrame:
     """Project one topic's messages onto its table's columns, by field name.
 
@@ -73,7 +70,8 @@ def decode_block_messages(messages: DataFrame) -> DataFrame:
     fields = [f.name for f in schemas.BTC_BLOCK.fields]
     parsed = is_json_object(value)
     df = messages.withColumn("parsed", parsed).withColumn("body", F.when(F.col("parsed"), body))
-    df = df.select("*", *[F.col("body").getField(n).alias(n) for n in fields]).drop("body")
+    typed = {f.name: field_has_type(value, f.name, f.dataType.typeName()) for f in schemas.BTC_BLOCK.fields}
+    df = df.select("*", *[F.when(typed[n], F.col("body").getField(n)).alias(n) for n in fields]).drop("body")
     complete = F.lit(True)
     for n in fields:
         complete = complete & F.col(n).isNotNull()
