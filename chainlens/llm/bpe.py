@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces that are remembered, and the longest of them in characters.
-REMEMBERED, LONGEST = 600_000, 40
+REMEMBERED, LONGEST = 200_000, 40
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
