@@ -12,6 +12,7 @@ import hashlib
 import heapq
 import json
 import os
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -70,27 +71,31 @@ class ByteBPE:
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge the symbols of one piece, lowest rank first and leftmost among equals."""
-        n, rank_of = len(ids), self.ranks.get
+        n, rank_of, merged = len(ids), self.ranks.get, self.merged
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
+        ranks = [rank_of(pair, -1) for pair in zip(ids, ids[1:])]  # of each symbol and the next one
+        ranks.append(-1)
         # An entry is the rank in the high bits and the left symbol's place in the low 32.
-        heap = [rank << 32 | k for k, pair in enumerate(zip(ids, ids[1:])) if (rank := rank_of(pair)) is not None]
+        heap = [rank << 32 | k for k, rank in enumerate(ranks) if rank >= 0]
         heapq.heapify(heap)
         while heap:
             entry = heapq.heappop(heap)
-            k = entry & 0xFFFFFFFF
-            right = after[k]
-            if right < 0 or rank_of((ids[k], ids[right])) != entry >> 32:
+            k, rank = entry & 0xFFFFFFFF, entry >> 32
+            if ranks[k] != rank:
                 continue  # stale: one of the two has been merged since
-            new = ids[k] = self.merged[entry >> 32]
-            ids[right] = -1
+            right = after[k]
+            new = ids[k] = merged[rank]
+            ids[right] = ranks[right] = ranks[k] = -1
             after[k] = following = after[right]
-            after[right] = -1
             if following >= 0:
                 before[following] = k
-                if (rank := rank_of((new, ids[following]))) is not None:
+                ranks[k] = rank = rank_of((new, ids[following]), -1)
+                if rank >= 0:
                     heapq.heappush(heap, rank << 32 | k)
-            if (left := before[k]) >= 0 and (rank := rank_of((ids[left], new))) is not None:
-                heapq.heappush(heap, rank << 32 | left)
+            if (left := before[k]) >= 0:
+                ranks[left] = rank = rank_of((ids[left], new), -1)
+                if rank >= 0:
+                    heapq.heappush(heap, rank << 32 | left)
         return [i for i in ids if i >= 0]
 
     def piece_ids(self, piece: bytes) -> list[int]:
@@ -119,15 +124,20 @@ class ByteBPE:
 
 
 class _Pieces(dict):
-    """The encoded ids of pieces met before; it starts anew when it is full."""
+    """The encoded ids of pieces met before.
+
+    When it is full, its pieces become the older ones, and those that are met again come back.
+    """
 
     def __init__(self, bpe: ByteBPE):
-        self.bpe = bpe
+        self.bpe, self.older = bpe, {}
 
     def __missing__(self, piece: str) -> bytes:
-        out = np.array(self.bpe.piece_ids(piece.encode()), "<u4").tobytes()
+        if (out := self.older.get(piece)) is None:
+            out = array("I", self.bpe.piece_ids(piece.encode())).tobytes()
         if len(piece) <= LONGEST:
-            if len(self) >= REMEMBERED:
+            if len(self) >= REMEMBERED // 2:
+                self.older = dict(self)
                 self.clear()
             self[piece] = out
         return out
@@ -163,12 +173,20 @@ def round_trip(text: Column, source: str) -> Column:
 
 
 def encode_column(text: Column, source: str) -> Column:
-    """The ids of each text as an array; null and empty texts give an empty one."""
+    """A struct for each text: its ids as an array, and whether they decode to the text.
 
-    @F.arrow_udf("array<int>")
+    Null and empty texts give an empty array, which decodes to the empty text.
+    """
+
+    @F.arrow_udf("ids array<int>, lossless boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        bpe = load(source)
-        return pa.array([bpe.encode(x.as_py() or "").astype(np.int32) for x in texts], pa.list_(pa.int32()))
+        bpe, ids, lossless = load(source), [], []
+        for x in texts:
+            text = x.as_py() or ""
+            own = bpe.encode(text)
+            ids.append(own.astype(np.int32))
+            lossless.append(bpe.decode(own) == text)
+        return pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())), pa.array(lossless, pa.bool_())], ["ids", "lossless"])
 
     return encode(text)
 

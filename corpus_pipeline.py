@@ -51,16 +51,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, their number, and whether they decode to its text."""
-    source = bpe.tokenizer_file(TOKENIZER)
-    rows = docs.select("doc_id", "lang", "source", "text", bpe.encode_column(F.col("text"), source).alias("ids"))
-    return rows.select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("ids").alias("n_tokens"),
-        "ids",
-        (bpe.decode_column(F.col("ids"), source) == F.coalesce("text", F.lit(""))).alias("lossless"),
-    )
+    coded = bpe.encode_column(F.col("text"), bpe.tokenizer_file(TOKENIZER))
+    rows = docs.select("doc_id", "lang", "source", coded.alias("c"))
+    return rows.select("doc_id", "lang", "source", F.size("c.ids").alias("n_tokens"), "c.ids", "c.lossless")
 
 
 STAGES = [

@@ -62,7 +62,7 @@ def test_columns_take_nulls_and_empty_tables(spark, source):
     docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(ODD_TEXTS)], DOCS)
     for column in (
         bpe.round_trip(F.col("text"), source),
-        bpe.decode_column(bpe.encode_column(F.col("text"), source), source),
+        bpe.decode_column(bpe.encode_column(F.col("text"), source)["ids"], source),
         token_counts.count_tokens(F.col("text"), source),
         personal_data.personal_data(F.col("text")),
         personal_data.redact(F.col("text")),
