@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens import schemas
@@ -92,41 +92,55 @@ def rank_miners(totals: DataFrame, split_at: int = SPLIT_AT, parts: int = SPLIT_
     return rank_within(totals, "window_start", "reward_sum", "miner", split_at=split_at, parts=parts)
 
 
-def window_metrics(totals: DataFrame) -> DataFrame:
-    """Concentration figures per window from per-miner totals.
-
-    Columns: window_start, window_end, time, gini_index, gini_exact,
-    max_hash_rate, share_exact, miners, blocks, reward_total, top_miner,
-    top_reward, top_units and total_units (the top and total in 1e-8 units).
-    """
-    ranked = rank_miners(totals).withColumn("x", sats("reward_sum"))
-    agg = ranked.groupBy("window_start", "window_end").agg(
+def _per_window(totals: DataFrame, *more: Column) -> DataFrame:
+    """The sums and the top miner of each window; equal totals go to the largest name, as in ``rank_miners``."""
+    return totals.groupBy("window_start", "window_end").agg(
         F.count(F.lit(1)).alias("miners"),
-        F.sum("x").alias("s"),
-        F.sum(F.col("x") * F.col("rank")).alias("a"),
-        F.max("x").alias("xmax"),
+        F.sum(sats("reward_sum")).alias("total_units"),
+        F.max(sats("reward_sum")).alias("top_units"),
         F.sum("time_sum").alias("time_sum"),
         F.sum("blocks").alias("blocks"),
         F.sum("reward_sum").cast(schemas.TOTAL).alias("reward_total"),
-        F.max_by(F.struct("miner", "reward_sum"), "rank").alias("top"),
+        F.max(F.struct("reward_sum", "miner")).alias("top"),
+        *more,
     )
-    num = F.col("a") * 2 - (F.col("miners") + 1) * F.col("s")
-    den = F.col("miners") * F.col("s")
-    return agg.select(
-        "window_start",
-        "window_end",
+
+
+def _summary_columns() -> list[Column]:
+    return [
+        F.col("window_start"),
+        F.col("window_end"),
         floor_div("time_sum", "blocks").alias("time"),
-        half_even_ratio(num, den).alias("gini_index"),
-        exact_ratio(num, den).alias("gini_exact"),
-        half_even_ratio("xmax", "s").alias("max_hash_rate"),
-        exact_ratio("xmax", "s").alias("share_exact"),
+        half_even_ratio("top_units", "total_units").alias("max_hash_rate"),
+        exact_ratio("top_units", "total_units").alias("share_exact"),
         F.col("miners").cast("long").alias("miners"),
         F.col("blocks").cast("long").alias("blocks"),
-        "reward_total",
+        F.col("reward_total"),
         F.col("top.miner").alias("top_miner"),
         F.col("top.reward_sum").alias("top_reward"),
-        F.col("xmax").alias("top_units"),
-        F.col("s").alias("total_units"),
+        F.col("top_units"),
+        F.col("total_units"),
+    ]
+
+
+def window_summary(totals: DataFrame) -> DataFrame:
+    """The figures of ``window_metrics`` that need no ranking: all but the Gini index."""
+    return _per_window(totals).select(*_summary_columns())
+
+
+def window_metrics(totals: DataFrame) -> DataFrame:
+    """Concentration figures per window from per-miner totals.
+
+    Columns: window_start, window_end, time, max_hash_rate, share_exact,
+    miners, blocks, reward_total, top_miner, top_reward, top_units and
+    total_units (the top and total in 1e-8 units), gini_index, gini_exact.
+    """
+    weighted = F.sum(sats("reward_sum") * F.col("rank")).alias("a")
+    agg = _per_window(rank_miners(totals), weighted)
+    num = F.col("a") * 2 - (F.col("miners") + 1) * F.col("total_units")
+    den = F.col("miners") * F.col("total_units")
+    return agg.select(
+        *_summary_columns(), half_even_ratio(num, den).alias("gini_index"), exact_ratio(num, den).alias("gini_exact")
     )
 
 

@@ -25,6 +25,11 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return conc.window_metrics(conc.window_totals(blocks))
 
 
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    blocks = LedgerData(spark, data_dir).monitor_blocks()
+    return conc.window_summary(conc.window_totals(blocks))
+
+
 def monitor_tumbling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: mean block time, Gini index of miner rewards, top miner's share."""
     blocks = LedgerData(spark, data_dir).monitor_blocks()
@@ -45,7 +50,7 @@ def miner_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_block_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: floor of the mean block time, weighted by block."""
-    return _metrics(spark, data_dir).select("window_start", "time")
+    return _summary(spark, data_dir).select("window_start", "time")
 
 
 def gini_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def gini_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def max_hash_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: the top miner's share of rewards, rounded and exact."""
-    return _metrics(spark, data_dir).select("window_start", "max_hash_rate", "share_exact")
+    return _summary(spark, data_dir).select("window_start", "max_hash_rate", "share_exact")
 
 
 def miner_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,12 +71,12 @@ def miner_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_miner_reward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour: the largest miner total and its miner (ties: largest name)."""
-    return _metrics(spark, data_dir).select("window_start", "top_miner", "top_reward")
+    return _summary(spark, data_dir).select("window_start", "top_miner", "top_reward")
 
 
 def majority_windows(spark: SparkSession, data_dir: str, threshold: float = 0.51) -> DataFrame:
     """Hours in which one miner took more than ``threshold`` of the rewards."""
-    return conc.majority_windows(_metrics(spark, data_dir), threshold)
+    return conc.majority_windows(_summary(spark, data_dir), threshold)
 
 
 def miner_reward_share(spark: SparkSession, data_dir: str) -> DataFrame:

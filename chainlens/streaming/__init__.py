@@ -2,6 +2,6 @@
 
 from chainlens.streaming.ingest import start_ingest
 from chainlens.streaming.monitor import MonitorState, start_monitor
-from chainlens.streaming.trailing import start_trailing_view
+from chainlens.streaming.trailing import read_live_view, start_trailing_view
 
-__all__ = ["MonitorState", "start_ingest", "start_monitor", "start_trailing_view"]
+__all__ = ["MonitorState", "read_live_view", "start_ingest", "start_monitor", "start_trailing_view"]

@@ -3,8 +3,9 @@
 It does not wait for late data. Each micro-batch appends the first copy of
 every new block to a block table and then computes the window
 (as_of - size, as_of] over all blocks received so far, where ``as_of`` is the
-batch's processing time rounded down to the tick. Rows go to a ``live_view``
-table keyed by as_of.
+batch's processing time rounded down to the tick. Rows are appended to a
+``live_view`` table, one for each state of a tick; ``read_live_view`` gives the
+last state of every tick.
 """
 
 from __future__ import annotations
@@ -38,7 +39,15 @@ def trailing_batch(
         "time",
     )
     rows = conc.window_metrics(conc.aggregate_placed(window)).select(*conc.MONITOR_COLUMNS)
-    append_if_absent(spark, rows, f"{root}/live_view", ["window_end"])
+    # A tick's blocks only ever grow in number, so their count tells its states apart.
+    append_if_absent(spark, rows, f"{root}/live_view", ["window_end", "blocks"])
+
+
+def read_live_view(spark: SparkSession, root: str) -> DataFrame:
+    """One row for each tick, with all blocks received in it by any micro-batch."""
+    states = read_table(spark, f"{root}/live_view", schemas.MONITOR_DATA)
+    last = F.max_by(F.struct(*conc.MONITOR_COLUMNS), "blocks").alias("last")
+    return states.groupBy("window_end").agg(last).select("last.*")
 
 
 def start_trailing_view(

@@ -13,7 +13,7 @@ from chainlens.plans import loading, stream
 from chainlens.plans.common import LedgerData
 from chainlens.session import scratch_dir
 from chainlens.sources import LedgerTables
-from chainlens.streaming.trailing import trailing_batch
+from chainlens.streaming.trailing import read_live_view, trailing_batch
 
 
 def half_even(fr: Fraction) -> float:
@@ -75,6 +75,20 @@ def test_blocks_at_heights_range(spark, sf001):
     assert math.isclose(loading.blocks_at_heights(spark, sf001, lo + 5, lo + 4).count(), 0)
 
 
+def test_two_batches_in_one_tick_both_count(spark, sf001):
+    root = scratch_dir(spark, "test-trailing-tick")
+    feed = LedgerTables(spark, sf001).block_feed()
+    t_max = feed_ops.valid_blocks(LedgerData(spark, sf001).feed_decoded).agg(F.max("time")).first()[0]
+    day = 86_400
+    odd = F.crc32("value") % 2 == 1
+    trailing_batch(spark, f"{root}/parts", feed.where(odd), t_max, day)
+    trailing_batch(spark, f"{root}/parts", feed.where(~odd), t_max, day)
+    trailing_batch(spark, f"{root}/parts", feed.where(~odd), t_max, day)
+    trailing_batch(spark, f"{root}/whole", feed, t_max, day)
+    assert spark.read.parquet(f"{root}/parts/live_view").count() == 2
+    assert read_live_view(spark, f"{root}/parts").collect() == read_live_view(spark, f"{root}/whole").collect()
+
+
 def test_trailing_view_stream_uses_the_clock(spark, sf001):
     from chainlens import schemas
     from chainlens.streaming import start_trailing_view
