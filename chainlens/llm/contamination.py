@@ -1,8 +1,8 @@
 """Benchmark passages in training text, also edited ones.
 
-Runs of a few words that are rare for a benchmark item are its seeds. Passages
-of documents that hold a seed are joined to the item, and a Smith-Waterman
-alignment of their words says how much of the item the passage repeats.
+An item's runs of a few words are its seeds. Passages of documents that hold a
+seed are joined to the item, and a Smith-Waterman alignment of their words says
+how much of the item the passage repeats.
 """
 
 from __future__ import annotations
@@ -92,10 +92,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     ``docs`` has the id and text, ``benchmark`` item_id and text. The score is
     the alignment's, as a share of what the whole item would get; rows below
     ``share`` are left out. A document and item appear once, with their best
-    passage. Case and ASCII punctuation don't count. An item's seeds are the
-    half of its runs of ``seed`` words that the fewest passages hold, so an item
-    that very many documents repeat keeps its seeds. Null texts match nothing,
-    and neither do items with fewer than ``seed`` words.
+    passage. Case and ASCII punctuation don't count. Every passage that has a run
+    of ``seed`` words in common with an item is compared with it, however many
+    other passages hold that run. Null texts match nothing, and neither do items
+    with fewer than ``seed`` words.
     """
     items = benchmark.select(F.struct("item_id", F.xxhash64("text").alias("text")).alias("item"), word_seeds(F.col("text"), seed).alias("w"))
     items = items.select("item", "w.words", "w.seeds").where(F.size("seeds") > 0).dropDuplicates(["item"]).checkpoint()
@@ -109,15 +109,14 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     found = found.select(F.struct("id", "p.first", F.xxhash64("p.words").alias("hash")).alias("passage"), "p.words", "p.seeds")
     found = found.dropDuplicates(["passage"]).checkpoint()
     hits = found.select("passage", F.explode("seeds").alias("seed"))
-    held = hits.groupBy("seed").agg(F.count(F.lit(1)).alias("held")).join(seeds, "seed")
-    typical = held.groupBy("item").agg(F.percentile("held", 0.5).alias("typical"))
-    rare = held.join(typical, "item").where("held <= typical").select("item", "seed")
-    pairs = hits.join(rare, "seed").select("passage", "item").distinct()
+    pairs = hits.join(seeds, "seed").select("passage", "item").distinct()
     pairs = pairs.join(found.select("passage", "words"), "passage").join(items.select("item", F.col("words").alias("item_words")), "item")
 
     @F.pandas_udf("score double, first_word int, last_word int")
     def scored(item: pd.Series, words: pd.Series, first: pd.Series) -> pd.DataFrame:
-        rows = [(s / (MATCH * len(a)), f + b, f + e - 1) for a, w, f in zip(item, words, first) for s, b, e in [align(a, w)]]
+        # Only words that both have can score, so too few of them need no alignment.
+        aligned = [align(a, w) if np.isin(a, w).sum() >= share * len(a) else (0, 0, 0) for a, w in zip(item, words)]
+        rows = [(s / (MATCH * len(a)), f + b, f + e - 1) for a, f, (s, b, e) in zip(item, first, aligned)]
         return pd.DataFrame(rows, columns=["score", "first_word", "last_word"])
 
     best = pairs.select("passage.id", "item.item_id", scored("item_words", "words", "passage.first").alias("a")).where(F.col("a.score") >= share)

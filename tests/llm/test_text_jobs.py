@@ -142,6 +142,15 @@ def test_benchmark_items_are_found_also_when_edited(spark):
     assert contamination.contaminated(spark.createDataFrame([], DOCS), benchmark.limit(0)).count() == 0
 
 
+def test_heavily_edited_copies_are_found_beside_whole_ones(spark):
+    words = [f"word{k}" for k in range(38)]
+    edited = " ".join(f"other{k}" if k % 5 == 4 else w for k, w in enumerate(words))
+    docs = [(k, " ".join(words), "x") for k in range(5)] + [(5, f"before {edited} after", "x")]
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    found = {r["doc_id"]: r["score"] for r in contamination.contaminated(spark.createDataFrame(docs, DOCS), benchmark).collect()}
+    assert found == {**dict.fromkeys(range(5), 1.0), 5: (31 * 2 - 7) / 76}
+
+
 def test_alignment_gives_score_and_place():
     assert contamination.align(np.array([1, 2, 3, 4]), np.array([9, 1, 2, 4, 9])) == (5, 1, 4)
 
