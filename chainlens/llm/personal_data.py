@@ -84,8 +84,12 @@ _DISGUISE = re.compile(
     rf"|(?P<odd>[^\x00-\xff]|[ ­²³¹])",
     re.IGNORECASE,
 )
-#: A text without any of these holds no disguise that could matter.
-_HINT = re.compile(rf"[^\x00-\xff]|[ ­]|[(\[{{<]\s*(?:at|dot|@|\.)\s*[)\]}}>]|\sdot\s|\b(?:{_NUMBER})[\s().-]+(?:{_NUMBER})\b", re.IGNORECASE)
+#: What every rewriting needs: a text without any of these has no disguise. A bare "at" needs a disguised dot.
+_HINT = re.compile(
+    rf"[^\x00-\xff]|[ ­²³¹]|[(\[{{<]\s*(?:at|dot|@|\.)\s*[)\]}}>]|\sdot\s"
+    rf"|\b(?:plus\s+|(?:{_NUMBER})[\s().-]+)(?:[0-9]|(?:{_NUMBER})\b)",
+    re.IGNORECASE,
+)
 
 
 def _plain_character(c: str) -> str:

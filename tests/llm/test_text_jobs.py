@@ -166,6 +166,13 @@ def test_alignment_gives_score_and_place():
         ("plus four four two zero seven nine four six oh one", ["phone:plus four four two zero seven nine four six oh one"]),
         ("аnn@mail.org", ["email:nn@mail.org", "email:аnn@mail.org"]),  # begins with a Cyrillic letter
         ("the cat at the dot com party met at example.org one two", []),
+        ("ring plus 44 20 7946 0958", ["phone:plus 44 20 7946 0958"]),
+        ("ring +1 415 five 550 132", ["phone:+1 415 five 550 132"]),
+        ("ring plus one 415 550 1320", ["phone:plus one 415 550 1320"]),
+        ("host 10.zero.0.1", ["ip:10.zero.0.1"]),
+        ("host 10.0.0.²", ["ip:10.0.0.²"]),
+        ("ann at mail dot org", ["email:ann at mail dot org"]),
+        ("ann [@] mail{.}org", ["email:ann [@] mail{.}org"]),
     ],
 )
 def test_personal_data(text, found):
