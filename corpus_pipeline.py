@@ -24,7 +24,10 @@ def _with_row_key(docs: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents in no language: null texts and those without a letter."""
-    guess = language.predict_language(F.col("text"), language.learn_prototypes(docs))
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:  # no document is labelled, so no language can be told
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = language.predict_language(F.col("text"), prototypes)
     return docs.where(guess["lang_pred"] != language.UNDETERMINED)
 
 

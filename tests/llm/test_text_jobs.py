@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from chainlens.llm import bpe, contamination, katz, language, licences, personal_data, repeats, simhash, token_counts
 
 DOCS = "doc_id long, text string, id string"  # a column named id must not get in the way
@@ -187,6 +188,12 @@ def test_licences():
     assert [[x["licence"] for x in r] for r in scan.find(pa.array(texts))] == [["MIT"], ["BSD-2-Clause"], [], [], ["MIT"]]
 
 
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "слово"), (3, "12 + 3"), (4, ""), (5, None)], "doc_id long, text string")
+    kept = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_language_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").withColumn("fold", language.remainder(F.col("doc_id"), 4))
     prototypes = language.learn_prototypes(docs.where("fold <> 2"))
