@@ -3,8 +3,9 @@
 Equal vectors form one node. A first graph links nodes that lie close together
 in random projections. NN-descent then improves it in rounds: whatever is linked
 to the same node is compared with each other, because neighbours of neighbours
-tend to be neighbours. A search starts at the query's own node and follows the
-links of the best nodes found so far.
+tend to be neighbours; it ends when a round changes few links. A search starts at
+the query's own node and follows the links of the best nodes found so far, until
+it has followed them all.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 BLOCK, BITS = 8192, 30
 #: Members of a node's surroundings that are compared with each other at once.
 CROWD = 128
+#: NN-descent ends after a round in which no more than this share of the links is new.
+SETTLED = 0.001
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype=np.float32) -> np.ndarray:
@@ -84,14 +87,14 @@ def projected_links(nodes: DataFrame, degree: int, seed: int, parts: int) -> Dat
     return placed.sortWithinPartitions("code", "node").select("node", "vector").mapInArrow(compare, "node long, other long, score float")
 
 
-def descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
+def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataFrame:
     """One round of NN-descent: the graph improved by links between nodes that share a neighbour."""
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"))
     around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(graph.select("other", "node"))
     around = around.distinct()
-    # A node that very many link to gets several crowds, so that none grows without bound.
+    # A node that very many link to gets several crowds, so that none grows without bound; each turn mixes them anew.
     crowds = around.groupBy("centre").agg(F.ceil(F.count("node") / CROWD).alias("crowds"))
-    around = around.join(crowds, "centre").select("centre", F.pmod(F.xxhash64("node"), "crowds").alias("crowd"), "node")
+    around = around.join(crowds, "centre").select("centre", F.pmod(F.xxhash64("node", F.lit(turn)), "crowds").alias("crowd"), "node")
     told = nodes.select("node", "vector").join(worst, "node")
     crowded = around.join(told, "node").groupBy("centre", "crowd").agg(F.collect_list(F.struct("node", "worst", "vector")).alias("members"))
 
@@ -114,7 +117,7 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
     return best_links(graph.union(better), degree)
 
 
-def build_graph(nodes: DataFrame, degree: int, projections: int, rounds: int) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
     """(node, other, score): each node's ``degree`` best links found."""
     parts = nodes.count() // BLOCK + 1
     first = [projected_links(nodes, degree, seed, parts) for seed in range(projections)]
@@ -122,16 +125,19 @@ def build_graph(nodes: DataFrame, degree: int, projections: int, rounds: int) ->
     for more in first[1:]:
         graph = graph.union(more)
     graph = best_links(graph, degree).checkpoint()
-    for _ in range(rounds):
-        graph = descend(graph, nodes, degree).checkpoint()
+    links, changed, turn = graph.count(), 1, 0
+    while changed > SETTLED * links:
+        better = descend(graph, nodes, degree, turn).checkpoint()
+        changed, links = better.join(graph, ["node", "other"], "left_anti").count(), better.count()
+        graph, turn = better, turn + 1
     return graph
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int, steps: int) -> DataFrame:
+def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
     """(query, node, score): the best nodes found for each of ``queries`` (query, node, vector).
 
     In each step a query follows the links of the best half of its ``beam``
-    nodes that it hasn't followed yet; it ends when there are none, or after ``steps``.
+    nodes that it hasn't followed yet; it ends when there are none.
     """
     both = graph.select("node", "other", "score").union(graph.select("other", "node", "score"))
     links = best_links(both, 2 * _degree(graph)).select("node", "other").checkpoint()
@@ -158,7 +164,7 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam:
 
     found = rated(queries.select("query", "node")).withColumn("followed", F.lit(False)).checkpoint()
     best_first = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    for _ in range(steps):
+    while True:
         ranked = found.withColumn("turn", F.row_number().over(Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")))
         ranked = ranked.withColumn("now", ~F.col("followed") & (F.col("turn") <= beam // 2)).checkpoint()
         following = ranked.where("now")
@@ -178,7 +184,7 @@ def _degree(graph: DataFrame) -> int:
 
 
 def nearest(
-    rows: DataFrame, is_query: Column, k: int = 20, degree: int = 32, projections: int = 4, rounds: int = 1, beam: int = 200, steps: int = 4
+    rows: DataFrame, is_query: Column, k: int = 20, degree: int = 32, projections: int = 4, beam: int = 200
 ) -> DataFrame:
     """(query_id, rank, id, score): for each query among ``rows`` (id, vector), the ``k`` nearest others found.
 
@@ -189,11 +195,11 @@ def nearest(
     """
     vectors = usable_vectors(rows).checkpoint()
     nodes = make_nodes(vectors, k + 1).checkpoint()
-    graph = build_graph(nodes, degree, projections, rounds)
+    graph = build_graph(nodes, degree, projections)
     # Queries with equal vectors share one search.
     asked = vectors.where(is_query).join(nodes.select("vector", "node"), "vector").select("id", "node").checkpoint()
     starts = asked.select("node").distinct().join(nodes.select("node", "vector"), "node").withColumn("query", F.col("node"))
-    found = greedy_search(starts, nodes, graph, max(beam, k + 1), steps)
+    found = greedy_search(starts, nodes, graph, max(beam, k + 1))
     members = found.join(nodes.select("node", F.explode("ids").alias("id")), "node")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     short = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).groupBy("query")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
+from chainlens.llm import neighbours
 from chainlens.llm.neighbours import nearest
 
 
@@ -27,3 +28,17 @@ def test_recall_ties_and_odd_vectors(spark):
         right += len({*best} & {*own["id"]})
     assert right / (20 * 30) >= 0.95
     assert nearest(df.limit(0), F.col("id") % 20 == 0).count() == 0
+
+
+def test_recall_where_blocks_hold_few_of_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 50)
+    points = np.random.default_rng(4).standard_normal((3000, 24)).astype(np.float32)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    df = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(points)], "id long, vector array<float>")
+    found = nearest(df, F.col("id") % 100 == 0, k=10, degree=24, projections=2, beam=48).toPandas()
+    right = 0
+    for query, own in found.groupby("query_id"):
+        scores = points @ points[query]
+        scores[query] = -np.inf
+        right += len({*np.argsort(-scores)[:10]} & {*own["id"]})
+    assert right / (10 * 30) >= 0.9
