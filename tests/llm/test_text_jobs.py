@@ -188,6 +188,14 @@ def test_licences():
     assert [[x["licence"] for x in r] for r in scan.find(pa.array(texts))] == [["MIT"], ["BSD-2-Clause"], [], [], ["MIT"]]
 
 
+def test_related_licences_are_told_apart():
+    scan = licences.LicenceScan(licences.TEMPLATES, 0.8)
+    for name, texts in licences.TEMPLATES.items():
+        assert [[x["licence"] for x in r] for r in scan.find(pa.array(texts))] == [[name]] * len(texts)
+    named = licences.TEMPLATES["BSD-3-Clause"][0].replace("the copyright holder", "Example Inc.")
+    assert [x["licence"] for x in scan.find(pa.array([named]))[0]] == ["BSD-3-Clause"]
+
+
 def test_unlabelled_documents_stay_in_the_corpus(spark):
     docs = spark.createDataFrame([(1, "some words"), (2, "слово"), (3, "12 + 3"), (4, ""), (5, None)], "doc_id long, text string")
     kept = corpus_pipeline.identify_language(spark, docs.withColumn("lang", F.lit(None).cast("string")), "")
