@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainlens.llm import bpe, contamination, katz, language, licences, neighbours, personal_data, repeats, simhash, token_counts
+from chainlens.llm import bpe, chat, contamination, katz, language, lexical, licences, negatives, neighbours, personal_data, repeats, simhash, token_counts
 
 TOKENIZER = "byte_bpe_50k.json"
 
@@ -80,3 +80,33 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest others of every embedding whose id is divisible by 20."""
     rows = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     return neighbours.nearest(rows, F.col("id") % 20 == 0, k=20).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that suit each benchmark item best by the words they share."""
+    return lexical.search(table(spark, folder, "documents"), table(spark, folder, "benchmark"), k=10)
+
+
+def labelled_hard_negatives(rows: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth of the embeddings ``rows`` (vec_id, embedding, label)."""
+    rows = rows.select(F.col("vec_id").alias("id"), "label", F.col("embedding").alias("vector"))
+    return negatives.hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and of its trained text, both read back from its training examples."""
+    template = chat.Template()
+    examples = chat.training_examples(turns, template)
+    replies = F.array_sort(F.collect_list(F.when(F.col("target").isNotNull(), F.struct("target", chat.trained_text(template).alias("text")))))
+    whole = examples.groupBy("conv_id").agg(
+        F.max_by("text", F.length("text")).alias("text"), F.array_join(F.transform(replies, lambda r: r["text"]), "").alias("trained"), F.sum(F.length("text")).alias("formatted_chars")
+    )
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return whole.withColumn("turns", template.read_turns(F.col("text"))).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
