@@ -48,7 +48,7 @@ def plain_spans(text: str) -> list[Span]:
                 out.append((0, start, end))
         at = text.find("@", at + 1)
     for m in _IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m.groups()):
+        if all(len(value := part.lstrip("0")) < 4 and int(value or 0) <= 255 for part in m.groups()):
             out.append((1, m.start(), m.end()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 13:
@@ -71,8 +71,9 @@ DASHES_AND_SPACES = dict.fromkeys("‐‑‒–—−", "-") | dict.fromkeys(" 
 DIGITS = dict(zip("zero one two three four five six seven eight nine".split(), "0123456789")) | {"oh": "0"}
 
 _NUMBER = "|".join(DIGITS)
-_DOT = r"\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|\s+dot\s+"
-_AT = r"\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
+# The spaces before a disguise are looked at from their first one only, so that long runs of them take no longer.
+_DOT = r"(?<!\s)\s*[(\[{<]\s*(?:dot|\.)\s*[)\]}>]\s*|(?<!\s)\s+dot\s+"
+_AT = r"(?<!\s)\s*[(\[{<]\s*(?:at|@)\s*[)\]}>]\s*"
 _PART = r"[^\W_][\w-]*"
 #: What the transducer rewrites. A bare "at" counts only before a domain with a disguised dot, not before an article,
 #: a digit's name only beside another one, and "plus" only before a digit.
@@ -119,12 +120,12 @@ def undisguise(text: str) -> tuple[str, list[int], list[int], list[int]]:
 
     for m in _DISGUISE.finditer(text):
         kind = m.lastgroup
-        between = text[done : m.start()]
         if kind == "digit":
             follows = re.match(rf"[\s().-]+(?:[0-9]|(?:{_NUMBER})\b)", text[m.end() : m.end() + 12], re.IGNORECASE)
-            if not follows and not (digit_before and not between.strip(" ().-\n\t")):
+            if not follows and not (digit_before and not text[done : m.start()].strip(" ().-\n\t")):
+                digit_before = False  # what follows has this name before it
                 continue
-        add(between, done, m.start())
+        add(text[done : m.start()], done, m.start())
         new = {"at": "@", "dot": ".", "plus": "+"}.get(kind) or (DIGITS[m[0].lower()] if kind == "digit" else _plain_character(m[0]))
         add(new, m.start(), m.end())
         done, digit_before = m.end(), kind == "digit"
