@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 def is_json_object(text: Column) -> Column:
     """True if the text is exactly one JSON object, with nothing before or after it; never null."""
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(alone & F.json_object_keys(text).isNotNull(), F.lit(False))
+    # Put before a mark in an array, the text is one whole value only if the mark is the array's second item.
+    mark = F.xxhash64(text).cast("string")
+    marked = F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]'))
+    return F.coalesce((F.get_json_object(marked, "$[1]") == mark) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
 def field_has_type(text: Column, field: str, type_name: str) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.functions.exact import exact_ratio, sats
-from chainlens.functions.ledger import NONSTANDARD
+from chainlens.functions.ledger import NONSTANDARD, is_coinbase
 from chainlens.functions.timecols import floor_to, utc_day
 from chainlens.operators.ordered import rank_within
 
@@ -52,7 +52,7 @@ def hourly_tx_volume(txs: DataFrame, outputs: DataFrame) -> DataFrame:
         .select(
             "txid",
             "time",
-            (~F.exists("vin", lambda i: i.getField("coinbase").isNotNull())).alias("ordinary"),
+            (~is_coinbase("vin")).alias("ordinary"),
         )
         .dropDuplicates(["txid"])
     )

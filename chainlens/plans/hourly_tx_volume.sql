@@ -1,5 +1,5 @@
 per_tx AS (
-    SELECT txid, time, len(list_filter(vin, lambda i: i.coinbase IS NOT NULL)) = 0 AS ordinary
+    SELECT txid, time, NOT is_cb AS ordinary
     FROM txs WHERE blockhash IS NOT NULL
 ),
 t AS (

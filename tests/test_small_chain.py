@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators import normalize
+from chainlens.operators import chainstats, normalize
 from chainlens.sources.raw_docs import parse_tx_json, tx_json_quarantine, valid_tx_json
 
 BLOCKS = [
@@ -140,3 +140,9 @@ def test_blocks_at_a_set_of_heights(spark, chain):
     blocks, _, _ = chain
     heights = spark.createDataFrame([(1,), (3,), (9,)], "height long")
     assert sorted(r.hash for r in blocks_in_heights(blocks, heights).collect()) == ["h1", "h3"]
+
+
+def test_hourly_volume_counts_only_single_input_coinbases_apart(spark):
+    odd = '{"txid":"t3","blockhash":"h3","time":1500,"vin":[{"coinbase":"04"},{"txid":"t1","vout":0}],"vout":[{"n":0,"value":2,"scriptPubKey":{"addresses":["A"]}}]}'
+    txs = valid_tx_json(parse_tx_json(spark.createDataFrame([("f", 1, TX_LINES[0]), ("f", 2, odd)], schemas.TX_JSON)))
+    assert rows(chainstats.hourly_tx_volume(txs, normalize.tx_outputs_timed(txs))) == [(0, 2, 1, 1, Decimal(2))]

@@ -11,7 +11,7 @@ from chainlens.sources.topics import decode_block_messages
 
 
 def test_only_one_whole_object_counts(spark):
-    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1} x', "[1]", "", None, '{"a"']
+    texts = ['{"a": 1}', ' {"a": 1} ', '{"a": 1} {"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1} x', "[1]", "", None, '{"a"', '{"a": 1}]', '{"a": 1}] more', '{"a": 1}, 2', '{"a": 1}}']
     df = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "k int, t string")
     good = [r["k"] for r in df.where(is_json_object(F.col("t"))).collect()]
     assert sorted(good) == [0, 1]
