@@ -19,6 +19,8 @@ from chainlens.plans.common import LedgerData
 from chainlens.session import scratch_dir
 from chainlens.sinks import append_if_absent, merge_by_key
 from chainlens.sources.tables import read_stream
+from chainlens.streaming.assembly import ASSEMBLED, read_assembled, start_assembly
+from chainlens.streaming.incoming import INCOMING, start_incoming_blocks
 from chainlens.streaming.monitor import MonitorState, start_monitor
 
 SLIDING_SLIDE = 1200
@@ -88,32 +90,50 @@ def monitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monitor_trailing(spark: SparkSession, data_dir: str, size: int = conc.HOUR, tick: int = TRAILING_TICK) -> DataFrame:
-    """The live view replayed: at each 20-second tick with an arrival, the trailing hour.
+    """The live view replayed: every 20 seconds, the trailing hour, as long as it holds a block.
 
     At tick T the view covers blocks received by T (first copies) whose time
     lies in (T - size, T], without waiting for late data. Each block is
-    copied to the ticks it is visible at (at most size / tick of them) and
-    joined with the ticks that had arrivals, an equi-join instead of a range
-    join.
+    copied to the ticks it is visible at, at most size / tick of them. A tick
+    at which nothing arrived is reported like any other.
     """
     valid = _valid(spark, data_dir)
     blocks = feed_ops.first_copies(valid)
     arrived = F.unix_seconds("arrived")
     blocks = blocks.withColumn("arrival_tick", arrived + F.pmod(-arrived, F.lit(tick)))
-    ticks = blocks.select(F.col("arrival_tick").alias("as_of")).distinct()
     t = F.col("time")
     first_tick = F.greatest(F.col("arrival_tick"), t + F.pmod(-t, F.lit(tick)))
     last_tick = t + F.lit(size - 1) - F.pmod(t + F.lit(size - 1), F.lit(tick))
     visible = blocks.where(first_tick <= last_tick).withColumn(
         "as_of", F.explode(F.sequence(first_tick, last_tick, F.lit(tick)))
     )
-    placed = visible.join(ticks, "as_of", "left_semi").select(
+    placed = visible.select(
         (F.col("as_of") - F.lit(size)).alias("window_start"), F.col("as_of").alias("window_end"), "miner", "rewards", "time"
     )
     return conc.window_metrics(conc.aggregate_placed(placed)).select(*conc.MONITOR_COLUMNS)
 
 
+def incoming_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every block of the topic once, as the live feed passes it on: its first message."""
+    root = scratch_dir(spark, "incoming-blocks")
+    messages = read_stream(spark, LedgerData(spark, data_dir).tables.path("block_feed"), schemas.FEED)
+    start_incoming_blocks(messages, root, {"availableNow": True}).awaitTermination()
+    return spark.read.schema(INCOMING).parquet(f"{root}/rows")
+
+
+def block_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Blocks all of whose transactions have arrived, joined from the streams of both kinds of documents."""
+    root = scratch_dir(spark, "block-assembly")
+    tables = LedgerData(spark, data_dir).tables
+    blocks = read_stream(spark, tables.path("block_docs"), schemas.BLOCK_DOC)
+    txs = read_stream(spark, tables.path("tx_docs"), schemas.TX_DOC)
+    start_assembly(blocks, txs, root, {"availableNow": True}).awaitTermination()
+    return read_assembled(spark.read.schema(ASSEMBLED).parquet(f"{root}/rows"))
+
+
 JOBS = (
+    "incoming_blocks",
+    "block_assembly",
     "monitor_stream",
     "late_feed_rows",
     "feed_monitor_sliding",

@@ -5,7 +5,8 @@ every new block to a block table and then computes the window
 (as_of - size, as_of] over all blocks received so far, where ``as_of`` is the
 batch's processing time rounded down to the tick. Rows are appended to a
 ``live_view`` table, one for each state of a tick; ``read_live_view`` gives the
-last state of every tick.
+last state of every tick. A clock keeps the view going while no message arrives,
+so that blocks leave it in time.
 """
 
 from __future__ import annotations
@@ -61,10 +62,14 @@ def start_trailing_view(
     """Start the live view; by default it triggers every ``tick`` seconds.
 
     ``clock`` gives the current epoch time at each batch; the view's end is
-    that time rounded down to the tick.
+    that time rounded down to the tick. Spark skips a trigger without new
+    input, so a row for each second is read along with the messages.
     """
     spark = messages.sparkSession
     trigger = trigger or {"processingTime": f"{tick} seconds"}
+    if "processingTime" in trigger:
+        seconds = spark.readStream.format("rate").option("rowsPerSecond", 1).load()
+        messages = messages.unionByName(seconds.select("timestamp").where("timestamp is not null").drop("timestamp"), allowMissingColumns=True)
 
     def _apply(batch: DataFrame, batch_id: int) -> None:
         now = int(clock())

@@ -39,7 +39,8 @@ def metrics(rows):
 def test_trailing_view_matches_direct_computation(spark, sf001):
     valid = feed_ops.valid_blocks(LedgerData(spark, sf001).feed_decoded)
     firsts = feed_ops.first_copies(valid).select("miner", "rewards", "time", F.unix_seconds("arrived").alias("arr")).collect()
-    ticks = {r.arr + (-r.arr) % 20 for r in firsts}
+    seen = lambda r: max(r.arr + (-r.arr) % 20, r.time + (-r.time) % 20)
+    ticks = {t for r in firsts for t in range(seen(r), r.time + 3600, 20)}
     want = {}
     for t in ticks:
         rows = [(r.miner, r.rewards, r.time) for r in firsts if r.arr + (-r.arr) % 20 <= t and t - 3600 < r.time <= t]
