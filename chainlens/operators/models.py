@@ -12,6 +12,7 @@ history is gathered in one place.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,6 +59,44 @@ def share_forecast(blocks: DataFrame, alpha: float = 0.3, min_share: float = 0.0
     )
 
 
+def share_forecast_backtest(blocks: DataFrame, alpha: float = 0.3, least: int = 100) -> DataFrame:
+    """The forecast of ``share_forecast`` for every past day from the days before it, and its error.
+
+    Covers on each day but the first the miners with at least one in ``least``
+    of all rewards until then. Columns: day, miner, share, naive (the share on
+    the last day before), forecast, and the squared errors of both. Days
+    without rewards are left out. The weighted average of a miner's shares is
+    carried from day to day, so each day is read once.
+    """
+    per = miner_day_totals(blocks)
+    # One row for each calendar day with rewards.
+    order = Window.orderBy("day")
+    days = per.groupBy("day").agg(F.sum("x").alias("s")).where("s > 0").select(
+        "day", "s", (F.row_number().over(order) - 1).alias("past"), F.sum("s").over(order).alias("sum")
+    ).checkpoint()
+    known = per.join(F.broadcast(days), "day").withColumn("own", F.sum("x").over(Window.partitionBy("miner").orderBy("day")))
+    # A miner's part of all rewards is largest at the end of a day on which it had some.
+    large = known.where(F.col("own") * least >= F.col("sum")).select("miner").distinct()
+    grid = large.crossJoin(F.broadcast(days)).join(per.select("miner", "day", "x"), ["miner", "day"], "left")
+    before = Window.partitionBy("miner").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rows = grid.select(
+        "miner", "day", "past", F.coalesce(exact_ratio("x", "s"), F.lit(0.0)).alias("share"),
+        (F.coalesce(F.sum("x").over(before), F.lit(0)) * least >= F.col("sum") - F.col("s")).alias("counts"),
+    )
+
+    def forecast(miner: pd.DataFrame) -> pd.DataFrame:
+        miner, decay, average, forecasts = miner.sort_values("day"), 1 - alpha, 0.0, []
+        for share, past in zip(miner["share"], miner["past"]):
+            forecasts.append(alpha * average / (1 - decay**past) if past else 0.0)
+            average = average * decay + share
+        miner = miner.assign(naive=miner["share"].shift(fill_value=0.0), forecast=forecasts)
+        return miner.loc[miner["counts"] & (miner["past"] > 0), ["day", "miner", "share", "naive", "forecast"]]
+
+    made = rows.groupBy("miner").applyInPandas(forecast, "day date, miner string, share double, naive double, forecast double")
+    error = lambda c: F.pow(F.col(c) - F.col("share"), F.lit(2.0))
+    return made.withColumn("error", error("forecast")).withColumn("naive_error", error("naive"))
+
+
 def reward_anomalies(history: DataFrame, blocks: DataFrame, z_limit: float = 6.0, accuracy: int = 100_000) -> DataFrame:
     """Blocks whose reward is far from the history's, or whose miner is new.
 

@@ -1,19 +1,3 @@
-in_addr AS (
-    SELECT DISTINCT i.txid, o.addresses[1] AS addr
-    FROM tx_inputs_rows i JOIN all_outputs_rows o ON o.txid = i.vin_txid AND o.n = i.vin_n
-    WHERE len(o.addresses) > 0
-),
-hub AS (SELECT txid, min(addr) AS h FROM in_addr GROUP BY txid),
-links AS (
-    SELECT a.addr AS a, h.h AS b FROM in_addr a JOIN hub h USING (txid)
-    UNION SELECT h.h, a.addr FROM in_addr a JOIN hub h USING (txid)
-),
-reach AS (
-    WITH RECURSIVE r(addr, label) AS (
-        SELECT DISTINCT addr, addr FROM in_addr
-        UNION
-        SELECT r.addr, l.b FROM r JOIN links l ON l.a = r.label
-    )
-    SELECT addr, min(label) AS cluster FROM r GROUP BY addr
-),
+-- uses: address_owners
+reach AS (SELECT addr, min(label) AS cluster FROM reach_rows GROUP BY addr),
 SELECT addr, cluster, count(*) OVER (PARTITION BY cluster) AS size FROM reach

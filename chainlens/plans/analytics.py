@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from chainlens.operators.ordered import global_rank
 from chainlens.plans.common import LedgerData
 
 
+log = logging.getLogger(__name__)
+
+
 def _outputs(d: LedgerData) -> DataFrame:
     return normalize.tx_outputs_timed(d.transactions)
 
@@ -228,6 +233,15 @@ def miner_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.share_forecast(LedgerData(spark, data_dir).monitor_blocks())
 
 
+def miner_share_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the daily share forecast was off on past days, beside repeating the last day; logs both mean errors."""
+    from chainlens.operators import models
+
+    rows = models.share_forecast_backtest(LedgerData(spark, data_dir).monitor_blocks()).checkpoint()
+    log.info("mean squared error of the forecast and of the last day's share: %s, %s", *rows.agg(F.avg("error"), F.avg("naive_error")).first())
+    return rows
+
+
 def block_reward_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly loaded blocks with an unusual reward or a miner the stored history never saw."""
     from chainlens.operators import models
@@ -236,7 +250,7 @@ def block_reward_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reward_anomalies(d.stored_blocks, d.block_rewards())
 
 
-JOBS = JOBS + ("miner_share_forecast", "block_reward_anomalies")
+JOBS = JOBS + ("miner_share_forecast", "miner_share_forecast_backtest", "block_reward_anomalies")
 
 
 def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
