@@ -10,6 +10,7 @@ it has followed them all.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Nodes compared with each other for one projection, and bits of a projection's code.
-BLOCK, BITS = 8192, 30
+log = logging.getLogger(__name__)
+
+#: Nodes compared with each other for one projection, bits of a projection's code, and nodes whose vectors a search step holds together.
+BLOCK, BITS, SHARD = 4096, 30, 8192
 #: Members of a node's surroundings that are compared with each other at once.
 CROWD = 128
 #: NN-descent ends after a round in which no more than this share of the links is new.
-SETTLED = 0.001
+SETTLED = 0.005
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dtype=np.float32) -> np.ndarray:
@@ -50,11 +53,10 @@ def make_nodes(vectors: DataFrame, members: int) -> DataFrame:
 
 
 def best_links(links: DataFrame, degree: int) -> DataFrame:
-    """The ``degree`` best different links (node, other, score) of every node."""
-    links = links.repartition("node")
-    again = F.row_number().over(Window.partitionBy("node", "other").orderBy(F.desc("score")))
+    """The ``degree`` best different links (node, other, score, fresh) of every node; one that is known already isn't fresh."""
+    once = links.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
-    return links.withColumn("again", again).where("again = 1").withColumn("place", place).where(F.col("place") <= degree).select("node", "other", "score")
+    return once.withColumn("place", place).where(F.col("place") <= degree).drop("place")
 
 
 def projected_links(nodes: DataFrame, degree: int, seed: int, parts: int) -> DataFrame:
@@ -88,15 +90,19 @@ def projected_links(nodes: DataFrame, degree: int, seed: int, parts: int) -> Dat
 
 
 def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataFrame:
-    """One round of NN-descent: the graph improved by links between nodes that share a neighbour."""
+    """One round of NN-descent: the graph improved by links between nodes that share a neighbour.
+
+    Two nodes are compared only if the link of one of them to the shared
+    neighbour is fresh; all others were compared in an earlier round.
+    """
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"))
-    around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(graph.select("other", "node"))
-    around = around.distinct()
+    around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"), "fresh").union(graph.select("other", "node", "fresh"))
+    around = around.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
     # A node that very many link to gets several crowds, so that none grows without bound; each turn mixes them anew.
-    crowds = around.groupBy("centre").agg(F.ceil(F.count("node") / CROWD).alias("crowds"))
-    around = around.join(crowds, "centre").select("centre", F.pmod(F.xxhash64("node", F.lit(turn)), "crowds").alias("crowd"), "node")
+    crowds = around.groupBy("centre").agg(F.ceil(F.count("node") / CROWD).alias("crowds"), F.max("fresh").alias("any")).where("any")
+    around = around.join(crowds, "centre").select("centre", F.pmod(F.xxhash64("node", F.lit(turn)), "crowds").alias("crowd"), "node", "fresh")
     told = nodes.select("node", "vector").join(worst, "node")
-    crowded = around.join(told, "node").groupBy("centre", "crowd").agg(F.collect_list(F.struct("node", "worst", "vector")).alias("members"))
+    crowded = around.join(told, "node").groupBy("centre", "crowd").agg(F.collect_list(F.struct("node", "fresh", "worst", "vector")).alias("members"))
 
     @F.arrow_udf("array<struct<node: long, other: long, score: float>>")
     def compare(crowds: pa.Array) -> pa.Array:
@@ -104,8 +110,9 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataF
         for members in crowds:
             own = members.values
             ids, worst, points = own.field("node").to_numpy(), own.field("worst").to_numpy(), _matrix(own.field("vector"))
+            fresh = own.field("fresh").to_numpy(zero_copy_only=False)
             scores = points @ points.T
-            a, b = np.nonzero((scores > worst[:, None]) & (ids[:, None] != ids))
+            a, b = np.nonzero((scores > worst[:, None]) & (fresh[:, None] | fresh) & (ids[:, None] != ids))
             for column, values in zip(flat, (ids[a], ids[b], scores[a, b])):
                 column.append(values)
             offsets.append(offsets[-1] + len(a))
@@ -113,8 +120,8 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataF
         values = pa.StructArray.from_arrays([pa.array(np.concatenate([np.zeros(0, t), *c])) for c, t in zip(flat, kinds)], ["node", "other", "score"])
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    better = crowded.select(F.explode(compare("members")).alias("l")).select("l.*")
-    return best_links(graph.union(better), degree)
+    found = crowded.select(F.explode(compare("members")).alias("l")).select("l.*").withColumn("fresh", F.lit(True))
+    return best_links(graph.withColumn("fresh", F.lit(False)).union(found), degree)
 
 
 def build_graph(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
@@ -124,24 +131,25 @@ def build_graph(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
     graph = first[0]
     for more in first[1:]:
         graph = graph.union(more)
-    graph = best_links(graph, degree).checkpoint()
-    links, changed, turn = graph.count(), 1, 0
-    while changed > SETTLED * links:
-        better = descend(graph, nodes, degree, turn).checkpoint()
-        changed, links = better.join(graph, ["node", "other"], "left_anti").count(), better.count()
-        graph, turn = better, turn + 1
-    return graph
+    graph, turn = best_links(graph.withColumn("fresh", F.lit(True)), degree).checkpoint(), 0
+    while True:
+        links, fresh = graph.agg(F.count("node"), F.count_if("fresh")).first()
+        log.info("round %s: %s of %s links are fresh", turn, fresh, links)
+        if fresh <= SETTLED * links:
+            return graph
+        graph, turn = descend(graph, nodes, degree, turn).checkpoint(), turn + 1
 
 
 def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
     """(query, node, score): the best nodes found for each of ``queries`` (query, node, vector).
 
-    In each step a query follows the links of the best half of its ``beam``
-    nodes that it hasn't followed yet; it ends when there are none.
+    A query starts from its own node and the nodes linked to it. In each step it
+    follows the links of the best half of its ``beam`` nodes that it hasn't
+    followed yet; it ends when there are none.
     """
-    both = graph.select("node", "other", "score").union(graph.select("other", "node", "score"))
+    both = graph.select("node", "other", "score", "fresh").union(graph.select("other", "node", "score", "fresh"))
     links = best_links(both, 2 * _degree(graph)).select("node", "other").checkpoint()
-    shards = nodes.count() // BLOCK + 1
+    shards = nodes.count() // SHARD + 1
     shard = lambda node: F.pmod(F.xxhash64(node), F.lit(shards)).cast("int")
     placed = nodes.select(shard("node").alias("shard"), F.col("node").alias("held"), F.col("vector").alias("point"))
 
@@ -149,34 +157,36 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam:
         ids, points = held["held"].to_numpy(), _matrix(held["point"], np.float64)
         order, out = np.argsort(ids), []
         ids, points = ids[order], points[order]
-        for query, vector, others in zip(wanted["query"].to_pylist(), _matrix(wanted["wanted"], np.float64), wanted["others"].combine_chunks() if len(wanted) else []):
+        lists = wanted["others"].combine_chunks() if len(wanted) else []
+        for query, vector, least, others in zip(wanted["query"].to_pylist(), _matrix(wanted["wanted"], np.float64), wanted["least"].to_pylist(), lists):
             place = np.searchsorted(ids, others.values.to_numpy())
             scores = np.einsum("ij,j->i", points[place], vector)
-            best = np.argpartition(-scores, beam - 1)[:beam] if len(scores) > beam else slice(None)
-            out.append((np.full(len(scores[best]), query), ids[place][best], scores[best]))
+            good = scores >= least
+            out.append((np.full(good.sum(), query), ids[place][good], scores[good]))
         columns = [np.concatenate([np.zeros(0, t), *(o[k] for o in out)]) for k, t in enumerate((np.int64, np.int64, np.float64))]
         return pa.Table.from_arrays([pa.array(c) for c in columns], ["query", "node", "score"])
 
-    def rated(pairs: DataFrame) -> DataFrame:
+    def rated(pairs: DataFrame, least: DataFrame) -> DataFrame:
+        """Scores of (query, node) pairs, but for those below what a query needs to change its beam."""
         lists = pairs.groupBy("query", shard("node").alias("shard")).agg(F.collect_set("node").alias("others"))
-        lists = lists.join(queries.select("query", F.col("vector").alias("wanted")), "query")
-        return lists.groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(rate, "query long, node long, score double")
+        asked = queries.select("query", F.col("vector").alias("wanted")).join(least, "query")
+        return lists.join(asked, "query").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(rate, "query long, node long, score double")
 
-    found = rated(queries.select("query", "node")).withColumn("followed", F.lit(False)).checkpoint()
-    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    own = queries.select("query", "node")
+    any_score = queries.select("query", F.lit(float("-inf")).alias("least"))
+    found = rated(own.union(own.join(links, "node").select("query", "other")), any_score).withColumn("followed", F.lit(False)).checkpoint()
     while True:
-        ranked = found.withColumn("turn", F.row_number().over(Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")))
-        ranked = ranked.withColumn("now", ~F.col("followed") & (F.col("turn") <= beam // 2)).checkpoint()
+        order = Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")
+        ranked = found.withColumn("now", ~F.col("followed") & (F.row_number().over(order) <= beam // 2)).checkpoint()
         following = ranked.where("now")
         if following.isEmpty():
-            break
+            return found.select("query", "node", "score")
         reached = following.select("query", "node").join(links, "node").select("query", F.col("other").alias("node")).distinct()
-        old = ranked.select("query", "node", "score", (F.col("followed") | F.col("now")).alias("followed"))
-        every = old.union(rated(reached).withColumn("followed", F.lit(False))).repartition("query")
-        again = F.row_number().over(Window.partitionBy("query", "node").orderBy(F.desc("followed")))
-        every = every.withColumn("again", again).where("again = 1").withColumn("place", F.row_number().over(best_first))
-        found = every.where(F.col("place") <= beam).select("query", "node", "score", "followed").checkpoint()
-    return found.select("query", "node", "score")
+        least = ranked.groupBy("query").agg(F.when(F.count("node") >= beam, F.min("score")).otherwise(float("-inf")).alias("least"))
+        new = rated(reached.join(ranked, ["query", "node"], "left_anti"), least).withColumn("followed", F.lit(False))
+        every = ranked.select("query", "node", "score", (F.col("followed") | F.col("now")).alias("followed")).union(new)
+        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
+        found = every.withColumn("place", place).where(F.col("place") <= beam).drop("place").checkpoint()
 
 
 def _degree(graph: DataFrame) -> int:

@@ -30,7 +30,8 @@ def test_recall_ties_and_odd_vectors(spark):
     assert nearest(df.limit(0), F.col("id") % 20 == 0).count() == 0
 
 
-def test_recall_where_blocks_hold_few_of_the_vectors(spark, monkeypatch):
+def test_recall_where_blocks_hold_few_of_the_vectors(spark, monkeypatch, caplog):
+    caplog.set_level("INFO", neighbours.__name__)
     monkeypatch.setattr(neighbours, "BLOCK", 50)
     points = np.random.default_rng(4).standard_normal((3000, 24)).astype(np.float32)
     points /= np.linalg.norm(points, axis=1, keepdims=True)
@@ -42,3 +43,5 @@ def test_recall_where_blocks_hold_few_of_the_vectors(spark, monkeypatch):
         scores[query] = -np.inf
         right += len({*np.argsort(-scores)[:10]} & {*own["id"]})
     assert right / (10 * 30) >= 0.9
+    fresh = [r.args[1] for r in caplog.records if "fresh" in r.msg]
+    assert len(fresh) > 3 and fresh == sorted(fresh, reverse=True)  # links that the first and all later rounds found
