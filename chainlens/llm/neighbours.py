@@ -54,39 +54,52 @@ def make_nodes(vectors: DataFrame, members: int) -> DataFrame:
 
 def best_links(links: DataFrame, degree: int) -> DataFrame:
     """The ``degree`` best different links (node, other, score, fresh) of every node; one that is known already isn't fresh."""
-    once = links.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
+    once = links.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"), F.min("fresh").alias("fresh"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "other"))
     return once.withColumn("place", place).where(F.col("place") <= degree).drop("place")
 
 
-def projected_links(nodes: DataFrame, degree: int, seed: int, parts: int) -> DataFrame:
-    """Links (node, other, score) between nodes that are close in the order of one random projection."""
-
-    @F.arrow_udf("long")
-    def code(vectors: pa.Array) -> pa.Array:
-        points = _matrix(vectors)
-        planes = np.random.default_rng(seed).standard_normal((points.shape[1], BITS)).astype(np.float32)
-        return pa.array((points @ planes > 0) @ (1 << np.arange(BITS, dtype=np.int64)[::-1]))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in (*batches, None):
-            if batch is not None:
-                held.append(batch)
-            if not held or (batch is not None and sum(map(len, held)) < BLOCK):
-                continue
-            block, held = pa.Table.from_batches(held), []
-            ids, points = block["node"].to_numpy(), _matrix(block["vector"])
-            for k in range(0, len(ids), 512):
-                scores = points[k : k + 512] @ points.T
-                scores[np.arange(len(scores)), np.arange(k, k + len(scores))] = -np.inf
-                near = np.argpartition(-scores, min(degree, len(ids)) - 1, 1)[:, :degree]
-                rows = [np.repeat(ids[k : k + 512], near.shape[1]), ids[near].reshape(-1), np.take_along_axis(scores, near, 1).reshape(-1)]
-                other = rows[0] != rows[1]
-                yield pa.RecordBatch.from_arrays([pa.array(r[other]) for r in rows], ["node", "other", "score"])
-
-    placed = nodes.select("node", "vector", code("vector").alias("code")).repartitionByRange(parts, "code", "node")
-    return placed.sortWithinPartitions("code", "node").select("node", "vector").mapInArrow(compare, "node long, other long, score float")
+def projected_links(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
+    """Links (node, other, score) between nodes that are close in the order of some random projection.
+
+    Each order is cut into blocks of about ``BLOCK`` nodes, however Spark has
+    partitioned them, and all nodes of a block are compared.
+    """
+    blocks = nodes.count() // BLOCK + 1
+
+    @F.arrow_udf("array<double>")
+    def codes(ids: pa.Array, vectors: pa.Array) -> pa.Array:
+        points, out = _matrix(vectors), []
+        for seed in range(projections):
+            planes = np.random.default_rng(seed).standard_normal((points.shape[1], BITS)).astype(np.float32)
+            # Nodes with one code are told apart by their ids, so that no block grows without bound.
+            out.append((points @ planes > 0) @ (2.0 ** np.arange(BITS)) + ids.to_numpy() % 4096 / 4096)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1) * projections, pa.int32()), pa.array(np.stack(out, 1).reshape(-1)))
+
+    coded = nodes.select("node", "vector", codes("node", "vector").alias("codes"))
+    columns = [f"c{k}" for k in range(projections)]
+    spread = coded.select(*(F.col("codes")[k].alias(c) for k, c in enumerate(columns)))
+    cuts = spread.approxQuantile(columns, [k / blocks for k in range(1, blocks)], 1 / (8 * blocks)) if blocks > 1 else [[]] * projections
+
+    @F.arrow_udf("array<int>")
+    def place(codes: pa.Array) -> pa.Array:
+        values = codes.flatten().to_numpy().reshape(-1, projections)
+        numbers = np.stack([k * blocks + np.searchsorted(cut, values[:, k], "right") for k, cut in enumerate(cuts)], 1)
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(codes) + 1) * projections, pa.int32()), pa.array(numbers.reshape(-1), pa.int32()))
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, points, rows = block["node"].to_numpy(), _matrix(block["vector"]), [[], [], []]
+        for k in range(0, len(ids), 512):
+            scores = points[k : k + 512] @ points.T
+            scores[np.arange(len(scores)), np.arange(k, k + len(scores))] = -np.inf
+            near = np.argpartition(-scores, min(degree, len(ids)) - 1, 1)[:, :degree]
+            found = np.repeat(ids[k : k + 512], near.shape[1]), ids[near].reshape(-1), np.take_along_axis(scores, near, 1).reshape(-1)
+            for column, values in zip(rows, found):
+                column.append(values[found[0] != found[1]])
+        return pa.table([pa.array(np.concatenate(r)) for r in rows], ["node", "other", "score"])
+
+    placed = coded.select("node", "vector", F.explode(place("codes")).alias("block"))
+    return placed.groupBy("block").applyInArrow(compare, "node long, other long, score float")
 
 
 def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataFrame:
@@ -126,12 +139,8 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataF
 
 def build_graph(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
     """(node, other, score): each node's ``degree`` best links found."""
-    parts = nodes.count() // BLOCK + 1
-    first = [projected_links(nodes, degree, seed, parts) for seed in range(projections)]
-    graph = first[0]
-    for more in first[1:]:
-        graph = graph.union(more)
-    graph, turn = best_links(graph.withColumn("fresh", F.lit(True)), degree).checkpoint(), 0
+    first = projected_links(nodes, degree, projections).withColumn("fresh", F.lit(True))
+    graph, turn = best_links(first, degree).checkpoint(), 0
     while True:
         links, fresh = graph.agg(F.count("node"), F.count_if("fresh")).first()
         log.info("round %s: %s of %s links are fresh", turn, fresh, links)
