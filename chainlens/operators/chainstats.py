@@ -176,3 +176,22 @@ def heavy_receivers(outputs: DataFrame, phi: float = 0.01) -> DataFrame:
     counts = outputs.groupBy("addr").agg(F.count(F.lit(1)).alias("outputs"))
     n = outputs.agg(F.count(F.lit(1)).alias("n_all"))
     return counts.crossJoin(F.broadcast(n)).where(F.col("outputs") > F.col("n_all") * F.lit(phi)).select("addr", "outputs")
+
+
+def ledger_cube(txs: DataFrame, block_rewards: DataFrame) -> DataFrame:
+    """Transactions, outputs and value by UTC day, script type and miner, with all subtotals.
+
+    An attribute that a row isn't split by is null and flagged (all_days,
+    all_types, all_miners); a null without its flag is a missing value. Outputs
+    of one transaction are added up before the rows are copied to their groups.
+    """
+    outs = txs.where(~is_coinbase("vin") & F.col("blockhash").isNotNull()).select("txid", "time", "blockhash", F.explode("vout").alias("o"))
+    outs = outs.select("txid", "time", F.col("blockhash").alias("hash"), F.col("o.n").alias("n"), "o.value", F.col("o.scriptPubKey.type").alias("type"))
+    per_tx = outs.dropDuplicates(["txid", "n"]).groupBy("txid", "time", "hash", "type").agg(F.count("n").alias("outputs"), F.sum("value").alias("value"))
+    placed = per_tx.join(block_rewards.select("hash", "miner"), "hash", "left").withColumn("day", utc_day("time"))
+    flags = {"all_days": "day", "all_types": "type", "all_miners": "miner"}
+    cube = placed.cube("day", "type", "miner").agg(
+        *((F.grouping(c) == 1).alias(flag) for flag, c in flags.items()),
+        F.count_distinct("txid").alias("txs"), F.sum("outputs").alias("outputs"), F.sum("value").cast(schemas.TOTAL).alias("value"),
+    )
+    return cube.where("txs > 0")  # without rows there is no grand total

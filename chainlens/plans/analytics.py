@@ -259,3 +259,12 @@ def daily_fees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOBS = JOBS + ("daily_fees",)
+
+
+def ledger_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value moved by day, script type and miner, with all subtotals."""
+    d = LedgerData(spark, data_dir)
+    return chainstats.ledger_cube(d.transactions, d.block_rewards())
+
+
+JOBS = JOBS + ("ledger_cube",)
