@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens import schemas
-from chainlens.operators import chain, chainstats, normalize, spends
+from chainlens.operators import activity, attacks, chain, chainstats, coin_age, normalize, spends
 from chainlens.operators.ordered import global_rank
 from chainlens.plans.common import LedgerData
+from chainlens.session import scratch_dir
 
 
 log = logging.getLogger(__name__)
@@ -268,3 +269,27 @@ def ledger_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 JOBS = JOBS + ("ledger_cube",)
+
+
+def active_addresses_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: an estimate of the distinct receiving addresses of the last 7 and 30 days, from stored sketches."""
+    path = f"{scratch_dir(spark, 'active-addresses')}/days"
+    activity.add_days(_outputs(LedgerData(spark, data_dir)), path)
+    return activity.rolling_active(activity.read_days(spark, path))
+
+
+def coin_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: how much of the unspent value has lain still for how long."""
+    d = LedgerData(spark, data_dir)
+    return coin_age.coin_age_bands(d.transactions, d.tx_inputs())
+
+
+def attack_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours with signs of a majority attack: one miner above 51 %, rival blocks, or coins spent more than once."""
+    d = LedgerData(spark, data_dir)
+    inputs = d.tx_inputs()
+    rivals = chain.height_conflicts(d.block_docs, d.stored_blocks)
+    return attacks.attack_watch(d.monitor_blocks(), rivals, spends.double_spends(inputs), inputs, d.tx_meta())
+
+
+JOBS = JOBS + ("active_addresses_rolling", "coin_age_bands", "attack_watch")

@@ -22,6 +22,7 @@ from chainlens.sources.tables import read_stream
 from chainlens.streaming.assembly import ASSEMBLED, read_assembled, start_assembly
 from chainlens.streaming.incoming import INCOMING, start_incoming_blocks
 from chainlens.streaming.monitor import MonitorState, start_monitor
+from chainlens.streaming.sessions import read_sessions, start_sessions
 
 SLIDING_SLIDE = 1200
 TRAILING_TICK = 20
@@ -131,7 +132,16 @@ def block_assembly(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_assembled(spark.read.schema(ASSEMBLED).parquet(f"{root}/rows"))
 
 
+def mining_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of blocks that one miner found in quick succession, as the stream over the topic keeps them."""
+    root = scratch_dir(spark, "mining-sessions")
+    messages = read_stream(spark, LedgerData(spark, data_dir).tables.path("block_feed"), schemas.FEED)
+    start_sessions(messages, root, {"availableNow": True}).awaitTermination()
+    return read_sessions(spark, root)
+
+
 JOBS = (
+    "mining_sessions",
     "incoming_blocks",
     "block_assembly",
     "monitor_stream",

@@ -6,7 +6,10 @@ restarted query goes on where it stopped and memory doesn't grow with the keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
 
 _PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -18,13 +21,19 @@ def with_state(rows: DataFrame, key: str, processor: StatefulProcessor, schema:
     return rows.groupBy(key).transformWithStateInPandas(processor, schema, "Append", "None")
 
 
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB: the setting is read when a query starts."""
+    before = spark.conf.get(_PROVIDER, None)
+    spark.conf.set(_PROVIDER, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_PROVIDER) if before is None else spark.conf.set(_PROVIDER, before)
+
+
 def start_to_folder(rows: DataFrame, root: str, trigger: dict) -> StreamingQuery:
     """Append ``rows`` as Parquet under ``root``/rows, each once, also when the query restarts."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_PROVIDER, None)
-    conf.set(_PROVIDER, _ROCKSDB)  # read when the query starts
-    try:
+    with rocksdb_state(rows.sparkSession):
         sink = rows.writeStream.format("parquet").outputMode("append").trigger(**trigger)
         return sink.option("checkpointLocation", f"{root}/checkpoint").start(f"{root}/rows")
-    finally:
-        conf.unset(_PROVIDER) if before is None else conf.set(_PROVIDER, before)
