@@ -73,7 +73,7 @@ def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(language.remainder(F.col("doc_id"), 7) == 2, F.lit(False))
     model = katz.fit(docs.where(~held_out))
     rows = katz.score(docs.select(F.col("doc_id").alias("id"), "text"), model).withColumnRenamed("id", "doc_id")
-    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.vocabulary.total).cast("long").alias("train_tokens"), "base_score", "score")
+    return rows.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

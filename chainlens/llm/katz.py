@@ -1,88 +1,115 @@
 """Katz backoff language model over words: counted, smoothed and applied as distributed tables.
 
-The vocabulary is the most frequent words of the training texts; all others form
-one class, whose members share its probability by their own counts. Word pairs
-are discounted by Good-Turing, and what that frees is given to the unseen pairs
-of the same first word, so that the probabilities after every word sum to 1.
-
-Texts are scored by look-ups in tables that are split by key. A pair that is not
-in the table backs off to the single word. Documents send each key once for a
-few thousand documents, and get sums back.
+Every training word and every n-gram of training words has its own row. N-grams
+are discounted by Good-Turing, and what that frees is given to the words that
+never followed the same context, in proportion to their probability after the
+context without its first word, so that the probabilities after every context
+sum to 1.
+
+An n-gram's row holds by how much it changes the log probability that the
+shorter n-grams inside it give, and a context's row the weight of backing off
+from it. A text's score is then the sum over the rows of all its n-grams, which
+is what backing off word by word gives. Texts are packed, ask each part of the
+tables only for what is in it, and get sums back.
 """
 
 from __future__ import annotations
 
 import hashlib
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.llm.words import LOWER, chunks, word_hashes
 from chainlens.session import scratch_dir
 
-#: Words with a number of their own, and up to which count pairs are discounted.
-VOCABULARY, DISCOUNTED = 1 << 16, 5
+#: The most frequent words get a short number instead of their hash. What is joined by them is broadcast.
+NUMBERED = 1 << 16
+#: Up to which count n-grams are discounted.
+DISCOUNTED = 5
 #: Bytes of text for each part of the tables while texts are scored, and bytes packed together.
 SHARD_BYTES, PACK_BYTES = 32 << 20, 8 << 20
 
-#: Word hashes have the top bit set, pairs of word numbers don't.
-_WORD = np.uint64(1 << 63)
+#: Hashes have the top bit set and are negative as signed numbers.
+_HASH = np.uint64(1 << 63)
 END = np.uint64(0xFFFFFFFFFFFFFFFF)
-RARE, START, _SHIFT = 0, VOCABULARY + 1, 17
+START, _SHIFT = NUMBERED + 1, 17
+_NO_KEY = (1 << 63) - 1
 
 
 def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The token hashes of texts, each text closed by END, and where each text begins; one more at the end."""
     hashes, _, first = word_hashes(texts, LOWER)
-    return np.insert(hashes | _WORD, first[1:], END), first + np.arange(len(first))
+    return np.insert(hashes | _HASH, first[1:], END), first + np.arange(len(first))
+
+
+def _xxhash64(x: np.ndarray, seed: np.ndarray | np.uint64) -> np.ndarray:
+    """Spark's xxhash64 of 64-bit numbers."""
+    a, b, c, d, e = map(np.uint64, (0x9E3779B185EBCA87, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x85EBCA77C2B2AE63, 0x27D4EB2F165667C5))
+    turn = lambda v, n: v << np.uint64(n) | v >> np.uint64(64 - n)
+    h = turn((seed + e + np.uint64(8)) ^ turn(x * b, 31) * a, 27) * a + d
+    h = (h ^ h >> np.uint64(33)) * b
+    h = (h ^ h >> np.uint64(29)) * c
+    return h ^ h >> np.uint64(32)
+
+
+def joined_keys(context: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """The key of every n-gram, from the keys of its words without the last and without the first."""
+    keys = context << _SHIFT | lower
+    long = np.flatnonzero((context < 0) | (context > START) | (lower < 0) | (lower > START))
+    seed = _xxhash64(context[long].view(np.uint64), np.full(len(long), 42, np.uint64))
+    keys[long] = (_xxhash64(lower[long].view(np.uint64), seed) | _HASH).view(np.int64)
+    return keys
+
+
+def joined_key(context: str, lower: str) -> Column:
+    """``joined_keys`` as a column."""
+    short = F.col(context).between(0, START) & F.col(lower).between(0, START)
+    return F.when(short, F.shiftleft(context, _SHIFT).bitwiseOR(F.col(lower))).otherwise(F.xxhash64(context, lower).bitwiseOR(F.lit(-(1 << 63))))
 
 
 @dataclass
-class Vocabulary:
-    words: np.ndarray  # sorted hashes
-    counts: np.ndarray
-    total: int  # training tokens
-    types: int  # different ones among them
+class Numbers:
+    """The numbers of the most frequent words."""
 
-    @property
-    def rare_tokens(self) -> int:
-        return self.total - int(self.counts.sum())
+    words: np.ndarray  # their hashes, sorted
 
-    def numbers(self, tokens: np.ndarray) -> np.ndarray:
-        """1 and up for words of the vocabulary, RARE for others."""
-        if not len(self.words):
-            return np.zeros(len(tokens), np.int64)
-        place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
-        return np.where(self.words[place] == tokens, place + 1, RARE)
+    def sequence(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of every text's words, START before them, and the text each belongs to."""
+        tokens, first = tokens_of(texts)
+        keys = tokens.view(np.int64)
+        if len(self.words):
+            place = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
+            keys = np.where(self.words[place] == tokens, place + 1, keys)
+        return np.insert(keys, first[:-1], START), np.repeat(np.arange(len(texts)), np.diff(first) + 1)
 
-    def pairs(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vocabulary number of every token, and that of the one before it (START for a text's first)."""
-        numbers = self.numbers(tokens)
-        before = np.r_[START, numbers[:-1]]
-        before[first[:-1]] = START
-        return numbers, before
 
-    def probabilities(self) -> np.ndarray:
-        """Of every vocabulary number without context; the class of rare words has a place for unseen ones."""
-        return np.r_[self.rare_tokens + 1, self.counts] / (self.total + 1)
+def _pairs(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The (context, lower) keys of all n-grams that are one word longer than those of ``keys``, and their texts."""
+    same = text[1:] == text[:-1]
+    return keys[:-1][same], keys[1:][same], text[1:][same]
 
 
-def _counted(docs: DataFrame, keys) -> DataFrame:
-    """(key, n): how often ``keys(texts)`` gives each key over all texts."""
+def _counted(docs: DataFrame, found: Callable[[pa.Array], list[np.ndarray]], names: list[str]) -> DataFrame:
+    """(*names, n): how often each row of ``found(texts)`` occurs; its first column must tell rows apart and isn't kept unless it is the only one."""
+    schema = ", ".join(f"{c} long" for c in (*names, "n"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [keys(part) for _, part in chunks(batch["text"].fill_null(""))]
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
+            parts = [found(part) for _, part in chunks(batch["text"].fill_null(""))]
+            key, *columns = (np.concatenate(c) for c in zip(*parts)) if parts else [np.zeros(0, np.int64)] * (1 + len(names))
+            order = np.argsort(key)
+            begin = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+            rows = [c[order[begin]] for c in columns or [key]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*rows[: len(names)], np.diff(begin, append=len(key)))], [*names, "n"])
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
 def _stored(df: DataFrame, purpose: str) -> DataFrame:
@@ -93,9 +120,9 @@ def _stored(df: DataFrame, purpose: str) -> DataFrame:
 
 
 def discounts(having: dict[int, int]) -> list[float]:
-    """The Good-Turing discount of counts 1 to DISCOUNTED, given how many pairs have each count.
+    """The Good-Turing discount of counts 1 to DISCOUNTED, given how many n-grams have each count.
 
-    Where too few pairs make an estimate unusable, the discount is r / (r + 1).
+    Where too few n-grams make an estimate unusable, the discount is r / (r + 1).
     """
     k, out = DISCOUNTED, []
     common = (k + 1) * having.get(k + 1, 0) / max(1, having.get(1, 0))
@@ -106,71 +133,120 @@ def discounts(having: dict[int, int]) -> list[float]:
     return out
 
 
+def _join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Join to a table with one row per key: broadcast for the numbered words, which are frequent, and by a shuffle for others."""
+    numbered = F.col(key).between(0, START)
+    return rows.where(numbered).join(F.broadcast(table.where(numbered)), key).unionByName(rows.where(~numbered).join(table.where(~numbered), key))
+
+
 @dataclass
 class KatzModel:
-    vocabulary: Vocabulary
-    backoff: np.ndarray  # of every first word: the factor for pairs that are not in the table
-    pairs: DataFrame  # key, first, word, p: probability of the word after the first
-    words: DataFrame  # key, n: all training words
-
-
-def fit(docs: DataFrame) -> KatzModel:
-    """Learn from the column text of ``docs``; null texts count as empty."""
-    words = _stored(_counted(docs, lambda texts: tokens_of(texts)[0]), "katz-words")
-    size = words.agg(F.sum("n"), F.count("n")).first()
-    top = words.orderBy(F.desc("n"), "key").limit(VOCABULARY).toPandas()
-    hashes = top["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order], top["n"].to_numpy(np.int64)[order], size[0] or 0, size[1])
-
-    def pair_keys(texts: pa.Array) -> np.ndarray:
-        numbers, before = vocabulary.pairs(*tokens_of(texts))
-        return (before << _SHIFT | numbers).astype(np.uint64)
-
-    counts = _stored(_counted(docs, pair_keys), "katz-pairs")
-    few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-    factor = F.element_at(F.array(*map(F.lit, [*discounts(dict(map(tuple, few))), 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
-
-    spark = docs.sparkSession
-    alone = vocabulary.probabilities()
-    single = spark.createDataFrame(pa.table({"word": np.arange(len(alone)), "alone": alone}))
-    pairs = counts.select("key", F.shiftright("key", _SHIFT).alias("first"), F.col("key").bitwiseAND((1 << _SHIFT) - 1).alias("word"), "n", (factor * F.col("n")).alias("kept"))
-    sums = pairs.join(F.broadcast(single), "word").groupBy("first").agg(
-        F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("alone").alias("seen"), F.count("n").alias("words")
-    )
-    # Where nothing was freed, one more token makes room for unseen words; where every word was seen, none is needed.
-    complete = F.col("words") == len(alone)
-    total = F.when(complete, F.col("kept")).otherwise(F.col("n") + F.when(F.col("n") - F.col("kept") < 1e-9, 1).otherwise(0))
-    firsts = sums.select("first", total.alias("total"), F.when(complete, 1.0).otherwise((1 - F.col("kept") / total) / (1 - F.col("seen"))).alias("backoff"))
-    known = firsts.toPandas()  # at most one row for each vocabulary number
-    backoff = np.ones(VOCABULARY + 2)
-    backoff[known["first"].to_numpy(np.int64)] = known["backoff"]
-    small = spark.createDataFrame(pa.table({"first": known["first"].to_numpy(np.int64), "total": known["total"].to_numpy(np.float64)}))
-    model = pairs.join(F.broadcast(small), "first").select("key", "first", "word", (F.col("kept") / F.col("total")).alias("p"))
-    return KatzModel(vocabulary, backoff, model, words)
+    """Rows (key, base, gain, known), of which a text's sum is taken; several rows of one key are added."""
+
+    order: int
+    numbers: Numbers
+    total: int  # training tokens
+    types: int  # different ones among them
+    words: DataFrame  # of single words, and of contexts as what is backed off from
+    grams: DataFrame  # of longer n-grams, with n
+
+
+def fit(docs: DataFrame, order: int = 2) -> KatzModel:
+    """Learn n-grams of up to ``order`` words from the column text of ``docs``; null texts count as empty."""
+    words = _stored(_counted(docs, lambda texts: [tokens_of(texts)[0].view(np.int64)], ["key"]), "katz-words")
+    total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    top = words.orderBy(F.desc("n"), "key").limit(NUMBERED).toPandas()["key"].to_numpy(np.int64)
+    numbers = Numbers(np.sort(top.view(np.uint64)))
+    numbered = docs.sparkSession.createDataFrame(pa.table({"key": numbers.words.view(np.int64), "number": np.arange(1, len(top) + 1)}))
+    words = words.join(F.broadcast(numbered), "key", "left").select(F.coalesce("number", "key").alias("key"), "n")
+
+    zero, more = F.lit(0.0), F.log10(F.col("n") + 1.0)
+    single = words.select("key", more.alias("base"), more.alias("gain"), F.lit(1.0).alias("known"))
+    shorter = words.select(F.col("key").alias("lower"), ((F.col("n") + 1) / F.lit(float(total + types + 1))).alias("backed"))
+    grams = None
+    for length in range(2, order + 1):
+
+        def found(texts: pa.Array, length: int = length) -> list[np.ndarray]:
+            keys, text = numbers.sequence(texts)
+            for _ in range(length - 1):
+                context, lower, text = _pairs(keys, text)
+                keys = joined_keys(context, lower)
+            return [keys, context, lower]
+
+        counts = _stored(_counted(docs, found, ["context", "lower"]), "katz-counts")
+        few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
+        factor = F.element_at(F.array(*map(F.lit, [*discounts(dict(map(tuple, few))), 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+        rows = _join(counts.withColumn("kept", factor * F.col("n")), shorter, "lower")
+        sums = rows.groupBy("context").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("backed").alias("seen"))
+        # Where nothing was freed, one more token makes room for unseen words.
+        room = F.col("n") + F.when(F.col("n") - F.col("kept") < 1e-9, 1).otherwise(0)
+        sums = sums.withColumn("all", room.cast("double"))
+        contexts = _stored(sums.select("context", "all", ((1 - F.col("kept") / F.col("all")) / (1 - F.col("seen"))).alias("backoff")), "katz-contexts")
+        rows = _join(rows, contexts, "context").select(joined_key("context", "lower").alias("key"), "n", (F.col("kept") / F.col("all")).alias("p"), "backed", "backoff")
+        if length < order:
+            rows = _stored(rows, "katz-grams")
+        shorter = rows.select(F.col("key").alias("lower"), F.col("p").alias("backed"))
+        rows = rows.select("key", "n", zero.alias("base"), F.log10(F.col("p") / (F.col("backed") * F.col("backoff"))).alias("gain"), zero.alias("known"))
+        grams = rows if grams is None else grams.unionByName(rows)
+        single = single.unionByName(contexts.select(F.col("context").alias("key"), zero.alias("base"), F.log10("backoff").alias("gain"), zero.alias("known")))
+    return KatzModel(order, numbers, total, types, single, single.limit(0).withColumn("n", F.lit(0)) if grams is None else grams)
+
+
+_VALUES = ("base", "gain", "known")
+
+
+def _split(model: KatzModel) -> tuple[tuple[np.ndarray, ...], DataFrame]:
+    """The rows of the numbered words and of n-grams as frequent as one in NUMBERED tokens, as arrays, and all others.
+
+    There can't be more than NUMBERED such n-grams of each length.
+    """
+    frequent = F.col("n") * NUMBERED > model.total
+    often = model.grams.where(frequent).select("key", *_VALUES).toPandas()
+    keys = F.broadcast(model.words.sparkSession.createDataFrame(pa.table({"key": often["key"].to_numpy(np.int64)})))
+    numbered = F.col("key").between(0, START)
+    near = model.words.where(numbered).unionByName(model.words.where(~numbered).join(keys, "key", "left_semi"))
+    near = near.groupBy("key").agg(*(F.sum(c).alias(c) for c in _VALUES)).toPandas()
+    columns = [np.r_[often[c].to_numpy(), near[c].to_numpy()] for c in ("key", *_VALUES)]
+    others = model.words.where(~numbered).join(keys, "key", "left_anti").unionByName(model.grams.where(~frequent).drop("n"))
+    return _summed(columns[0].astype(np.int64), columns[1:]), others
+
+
+def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Sorted different keys and the sums of their values, closed by a key that nothing has."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    begin = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][: len(keys)])
+    sums = [np.add.reduceat(v[order], begin) if len(begin) else np.zeros(0) for v in values]
+    return np.r_[keys[begin], _NO_KEY], *(np.r_[s, 0.0] for s in sums)
 
 
 def _pack(ids: np.ndarray, texts: pa.Array, model: tuple, shards: int) -> Iterator[tuple[int, bytes]]:
-    """What some documents look up in each shard; the first shard also gets their ids and what is known without it."""
-    vocabulary, alone, backoff = model
-    tokens, first = tokens_of(texts)
-    numbers, before = vocabulary.pairs(tokens, first)
-    rare = numbers == RARE
-    base = np.where(rare, 0.0, np.log10(np.r_[0, vocabulary.counts][numbers] + 1))
-    own = np.log10(backoff[before] * alone[numbers]) - rare * np.log10(vocabulary.rare_tokens + vocabulary.types - len(vocabulary.words) + 1)
-    local = [np.add.reduceat(x, first[:-1]) for x in (base, own, (~rare).astype(np.int64))]
-    owner = np.repeat(np.arange(len(ids)), np.diff(first))
-    keys = np.r_[(before << _SHIFT | numbers).astype(np.uint64), tokens[rare]]
-    owner = np.r_[owner, owner[rare]].astype(np.uint32)
-    shard = keys % np.uint64(shards)
+    """What some documents look up in each shard that has to be asked; the first also gets their ids and what is known without it."""
+    order, numbers, (near, *values) = model
+    keys, text = numbers.sequence(texts)
+    tokens = np.bincount(text, minlength=len(ids)) - 1
+    local, asked = [np.zeros(len(ids)) for _ in values], []
+    for length in range(1, order + 1):
+        if length > 1:
+            context, lower, text = _pairs(keys, text)
+            keys = joined_keys(context, lower)
+        place = np.searchsorted(near, keys)
+        here = near[place] == keys
+        for total, v in zip(local, values):
+            total += np.bincount(text[here], v[place[here]], minlength=len(ids))
+        far = ~here & (keys != START)
+        asked.append((keys[far], text[far].astype(np.uint32)))
+    keys, owner = (np.concatenate(c) for c in zip(*asked))
+    shard = keys % shards
     order = np.lexsort((owner, keys, shard))
     keys, owner, limits = keys[order], owner[order], np.searchsorted(shard[order], np.arange(shards + 1))
-    for k in range(shards):
+    known = (ids, *local, tokens)
+    for k in np.flatnonzero(np.diff(limits)) if len(keys) else [0]:
         part = slice(limits[k], limits[k + 1])
         found, times = np.unique(keys[part], return_counts=True)
-        steps = np.diff(found, prepend=np.uint64(0))
-        rows = (steps, times.astype(np.uint32), owner[part], (ids, *local, np.diff(first)) if k == 0 else None)
-        yield k, zstandard.compress(pickle.dumps(rows, 5), 3)
+        steps = np.diff(found.view(np.uint64), prepend=np.uint64(0))
+        yield int(k), zstandard.compress(pickle.dumps((steps, times.astype(np.uint32), owner[part], known), 5), 3)
+        known = None
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -182,8 +258,8 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES + 1)
-    vocabulary, alone = model.vocabulary, model.vocabulary.probabilities()
-    needed = docs.sparkSession.sparkContext.broadcast((vocabulary, alone, model.backoff))
+    near, entries = _split(model)
+    needed = docs.sparkSession.sparkContext.broadcast((model.order, model.numbers, near))
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +269,9 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
             while begin < len(ids):
                 end = max(begin + 1, int(np.searchsorted(sizes, sizes[begin] + PACK_BYTES, "right")) - 1)
                 part = texts.slice(begin, end - begin)
-                name = hashlib.blake2b(ids[begin:end].tobytes() + sizes[begin:end].tobytes() + part[0].as_buffer().to_pybytes(), digest_size=8)
+                name = hashlib.blake2b(ids[begin:end].tobytes() + np.diff(sizes[begin : end + 1]).tobytes(), digest_size=8)
+                for x in part:
+                    name.update(x.as_buffer())
                 group = int.from_bytes(name.digest(), "little", signed=True)
                 for k, pack in _pack(ids[begin:end], part, needed.value, shards):
                     columns = [pa.array([group]), pa.array([k], pa.int32()), pa.array([pack], pa.binary())]
@@ -201,15 +279,12 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
                 begin = end
 
     def look_up(packs: pa.Table, entries: pa.Table) -> pa.Table:
-        keys = entries["key"].to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys = np.r_[keys[order], END]
-        values = [np.r_[entries[c].to_numpy()[order], 0] for c in ("base", "gain", "known")]
+        keys, *values = _summed(entries["key"].to_numpy(), [entries[c].to_numpy() for c in _VALUES])
         parts = []
         for pack in packs["pack"]:
             steps, times, owner, local = pickle.loads(zstandard.decompress(pack.as_py()))
-            wanted = np.cumsum(steps, dtype=np.uint64)
-            place = np.searchsorted(keys[:-1], wanted)
+            wanted = np.cumsum(steps, dtype=np.uint64).view(np.int64)
+            place = np.searchsorted(keys, wanted)
             hit = np.repeat(np.where(keys[place] == wanted, place, len(keys) - 1), times)
             base, gain, known = (np.bincount(owner, v[hit]) for v in values)
             used = np.flatnonzero((gain != 0) | (known != 0))
@@ -220,7 +295,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         parts = [pickle.loads(x.as_py()) for x in found["part"]]
         known_before = [p[4] for p in parts if p[4]]  # several only if the same documents were packed again
         ids, *sums, tokens = known_before[0]
-        sums = [x.astype(np.float64) * len(known_before) for x in sums]
+        sums = [x * len(known_before) for x in sums]
         for used, *gained, _ in parts:
             for total, more in zip(sums, gained):
                 total[used] += more
@@ -228,27 +303,17 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         return pa.Table.from_arrays([pa.array(np.tile(r, len(known_before))) for r in rows], names)
 
     names = ["id", "base", "gain", "known", "tokens"]
-    shard = lambda key: F.expr(f"cast(pmod(cast({key} as decimal(20)) + if({key} < 0, 18446744073709551616, 0), {shards}) as int)")
-    rare = F.broadcast(docs.sparkSession.createDataFrame(pa.table({"key": vocabulary.words.view(np.int64)}))) if len(vocabulary.words) else None
-    words = model.words.join(rare, "key", "left_anti") if rare is not None else model.words
-    more = F.log10(F.col("n") + 1.0)
-    words = words.select("key", more.alias("base"), more.alias("gain"), F.lit(1.0).alias("known"))
-    single = docs.sparkSession.createDataFrame(pa.table({"word": np.arange(len(alone)), "alone": alone}))
-    factors = docs.sparkSession.createDataFrame(pa.table({"first": np.arange(len(model.backoff)), "backoff": model.backoff}))
-    pairs = model.pairs.join(F.broadcast(single), "word").join(F.broadcast(factors), "first")
-    pairs = pairs.select("key", F.lit(0.0).alias("base"), F.log10(F.col("p") / (F.col("alone") * F.col("backoff"))).alias("gain"), F.lit(0.0).alias("known"))
-    entries = words.unionByName(pairs).withColumn("shard", shard("key"))
-
+    entries = entries.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
     null_id = -(1 << 63)
     rows = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(null_id)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     packs = rows.mapInArrow(packed, "pack_id long, shard int, pack binary")
     parts = packs.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(look_up, "pack_id long, part binary")
     total = parts.groupBy("pack_id").applyInArrow(add_up, "id long, base double, gain double, known double, tokens long")
-    below = float(np.log10(vocabulary.total + vocabulary.types + 1))
+    below = F.col("tokens") * F.lit(float(np.log10(model.total + model.types + 1)))
     return total.select(
         F.when(F.col("id") != null_id, F.col("id")).alias("id"),
         F.col("tokens").alias("n_tokens"),
         F.round("known").cast("long").alias("n_known"),
-        (F.col("base") - F.col("tokens") * below).alias("base_score"),
-        F.col("gain").alias("score"),
+        (F.col("base") - below).alias("base_score"),
+        (F.col("gain") - below).alias("score"),
     )

@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -112,24 +113,66 @@ def test_repeats_equal_brute_force(spark):
     assert sum(r[2] for r in found) == 60
 
 
-def test_katz_probabilities_sum_to_one_and_scores_add_them_up(spark):
-    texts = ["a b a b a c", "A b c a b", "b a b d", "a b", None, ""]
-    train = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS)
-    model = katz.fit(train)
-    alone, pairs = model.vocabulary.probabilities(), collections.defaultdict(dict)
-    for r in model.pairs.collect():
-        pairs[r["first"]][r["word"]] = r["p"]
-    assert math.isclose(alone.sum(), 1)
-    chance = lambda a, b: pairs[a].get(b, model.backoff[a] * alone[b])
-    for first in pairs:
-        assert math.isclose(sum(chance(first, w) for w in range(len(alone))), 1, rel_tol=1e-9)
-    asked = spark.createDataFrame([(1, "a b new", "x"), (1, "a b new", "x"), (None, None, "x"), (2, "D a", "x")], "id long, text string, other string")
-    scores = katz.score(asked, model).collect()
-    assert sorted((r["id"] or 0, r["n_tokens"], r["n_known"]) for r in scores) == [(0, 1, 1), (1, 4, 3), (1, 4, 3), (2, 3, 3)]
-    tokens, first = katz.tokens_of(pa.array(["D a"]))
-    numbers, before = model.vocabulary.pairs(tokens, first)
-    expected = sum(math.log10(chance(a, b)) for a, b in zip(before.tolist(), numbers.tolist()))
-    assert math.isclose(next(r["score"] for r in scores if r["id"] == 2), expected, rel_tol=1e-9)
+class PlainKatz:
+    """The same model, word by word from dictionaries."""
+
+    def __init__(self, texts: list[str | None], order: int):
+        texts = [["<start>", *(t or "").lower().split(), "<end>"] for t in texts]
+        self.counts = {n: collections.Counter(tuple(t[k : k + n]) for t in texts for k in range(len(t) - n + 1)) for n in range(1, order + 1)}
+        del self.counts[1][("<start>",)]
+        self.words, self.order = [w for w, in self.counts[1]], order
+        self.discounts = {n: [*katz.discounts(collections.Counter(self.counts[n].values())), 1.0] for n in range(2, order + 1)}
+
+    def chance(self, word: str, context: tuple[str, ...]) -> float:
+        if not context:
+            return (self.counts[1][(word,)] + 1) / (sum(self.counts[1].values()) + len(self.words) + 1)
+        n = len(context) + 1
+        kept = lambda c: self.discounts[n][min(c, 6) - 1] * c
+        after = {g[-1]: c for g, c in self.counts[n].items() if g[:-1] == context}
+        if not after:
+            return self.chance(word, context[1:])
+        total, used = sum(after.values()), sum(map(kept, after.values()))
+        total += total - used < 1e-9
+        if word in after:
+            return kept(after[word]) / total
+        return (1 - used / total) / (1 - sum(self.chance(w, context[1:]) for w in after)) * self.chance(word, context[1:])
+
+    def score(self, text: str | None) -> float:
+        words = ["<start>", *(text or "").lower().split(), "<end>"]
+        return sum(math.log10(self.chance(w, tuple(words[max(0, k + 1 - self.order) : k]))) for k, w in enumerate(words) if k)
+
+
+@pytest.mark.parametrize("order, numbered, shard", [(2, 1 << 16, 1 << 25), (2, 3, 100), (3, 3, 100), (1, 3, 100)])
+def test_katz_scores_equal_a_plain_recursion_whose_probabilities_sum_to_one(spark, monkeypatch, order, numbered, shard):
+    monkeypatch.setattr(katz, "NUMBERED", numbered)
+    monkeypatch.setattr(katz, "SHARD_BYTES", shard)
+    texts = ["a b a b a c", "A b c a b", "b a b d", "a b", None, "", *word_texts(5, 12, 30, 9)]
+    plain = PlainKatz(texts, order)
+    for context in {g[:-1] for g in plain.counts[order]}:
+        assert math.isclose(sum(plain.chance(w, context) for w in [*plain.words, "never seen"]), 1, rel_tol=1e-9)
+    model = katz.fit(spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], DOCS), order)
+    asked = [(1, "a b new"), (1, "a b new"), (None, None), (2, "D a"), (3, "new new a"), *enumerate(texts, 4)]
+    scores = katz.score(spark.createDataFrame([(*r, "x") for r in asked], "id long, text string, other string"), model).collect()
+    known = lambda t: [w for w in [*(t or "").lower().split(), "<end>"] if w in plain.words]
+    base = lambda t: sum(math.log10(plain.chance(w, ())) for w in [*(t or "").lower().split(), "<end>"])
+    expected = sorted((i or 0, len((t or "").split()) + 1, len(known(t)), base(t), plain.score(t)) for i, t in asked)
+    found = sorted((r["id"] or 0, r["n_tokens"], r["n_known"], r["base_score"], r["score"]) for r in scores)
+    assert [r[:3] for r in found] == [r[:3] for r in expected]
+    assert np.allclose([r[3:] for r in found], [r[3:] for r in expected], rtol=1e-9)
+
+
+def test_katz_learns_from_nothing(spark):
+    empty = spark.createDataFrame([], DOCS)
+    model = katz.fit(empty)
+    assert katz.score(empty.select(F.col("doc_id").alias("id"), "text"), model).count() == 0
+    row = katz.score(spark.createDataFrame([(1, "some words")], "id long, text string"), model).first()
+    assert (row["n_tokens"], row["n_known"], row["score"]) == (3, 0, 0)
+
+
+def test_keys_of_word_sequences_are_the_same_in_both_forms(spark):
+    rows = pd.DataFrame({"a": [1, -5, 1 << 20, katz.START, -(1 << 63)], "b": [katz.START, 7, 3, 2, -1]})
+    found = spark.createDataFrame(rows).select("a", "b", katz.joined_key("a", "b").alias("k")).toPandas()
+    assert katz.joined_keys(found["a"].to_numpy(), found["b"].to_numpy()).tolist() == found["k"].tolist()
 
 
 def test_benchmark_items_are_found_also_when_edited(spark):
