@@ -139,6 +139,31 @@ def _join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.where(numbered).join(F.broadcast(table.where(numbered)), key).unionByName(rows.where(~numbered).join(table.where(~numbered), key))
 
 
+@dataclass
+class PairGains:
+    """What the gains of pairs of numbered words follow from, so that only their counts have to be stored and sent."""
+
+    kept: np.ndarray  # of each count up to DISCOUNTED + 1, the logarithm of its discount
+    contexts: np.ndarray  # by number, the logarithm of a context's tokens times its backoff weight
+    words: np.ndarray  # by number, that of a word's probability without context
+
+    def fill(self, keys: np.ndarray, gain: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """``gain`` with those that are missing."""
+        missing = np.isnan(gain)
+        pairs, n = keys[missing], n[missing]
+        filled = gain.copy()
+        filled[missing] = np.log10(n) + self.kept[np.minimum(n, DISCOUNTED + 1)] - self.contexts[pairs >> _SHIFT] - self.words[pairs & (1 << _SHIFT) - 1]
+        return filled
+
+
+def _by_number(rows: DataFrame, key: str, value: Column) -> np.ndarray:
+    """The logarithms of ``value`` for the numbered words among ``rows``."""
+    found = rows.where(F.col(key).between(0, START)).select(F.col(key).alias("key"), F.log10(value).alias("value")).toPandas()
+    out = np.zeros(START + 1)
+    out[found["key"].to_numpy(np.int64)] = found["value"].to_numpy(float)
+    return out
+
+
 @dataclass
 class KatzModel:
     """Rows (key, base, gain, known), of which a text's sum is taken; several rows of one key are added."""
@@ -148,7 +173,8 @@ class KatzModel:
     total: int  # training tokens
     types: int  # different ones among them
     words: DataFrame  # of single words, and of contexts as what is backed off from
-    grams: DataFrame  # of longer n-grams, with n
+    grams: DataFrame  # of longer n-grams, with n; gain is null for pairs of numbered words
+    pairs: PairGains | None
 
 
 def fit(docs: DataFrame, order: int = 2) -> KatzModel:
@@ -163,7 +189,7 @@ def fit(docs: DataFrame, order: int = 2) -> KatzModel:
     zero, more = F.lit(0.0), F.log10(F.col("n") + 1.0)
     single = words.select("key", more.alias("base"), more.alias("gain"), F.lit(1.0).alias("known"))
     shorter = words.select(F.col("key").alias("lower"), ((F.col("n") + 1) / F.lit(float(total + types + 1))).alias("backed"))
-    grams = None
+    grams = pairs = None
     for length in range(2, order + 1):
 
         def found(texts: pa.Array, length: int = length) -> list[np.ndarray]:
@@ -175,21 +201,26 @@ def fit(docs: DataFrame, order: int = 2) -> KatzModel:
 
         counts = _stored(_counted(docs, found, ["context", "lower"]), "katz-counts")
         few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
-        factor = F.element_at(F.array(*map(F.lit, [*discounts(dict(map(tuple, few))), 1.0])), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
+        kept = [*discounts(dict(map(tuple, few))), 1.0]
+        factor = F.element_at(F.array(*map(F.lit, kept)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
         rows = _join(counts.withColumn("kept", factor * F.col("n")), shorter, "lower")
         sums = rows.groupBy("context").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("backed").alias("seen"))
         # Where nothing was freed, one more token makes room for unseen words.
         room = F.col("n") + F.when(F.col("n") - F.col("kept") < 1e-9, 1).otherwise(0)
         sums = sums.withColumn("all", room.cast("double"))
         contexts = _stored(sums.select("context", "all", ((1 - F.col("kept") / F.col("all")) / (1 - F.col("seen"))).alias("backoff")), "katz-contexts")
-        rows = _join(rows, contexts, "context").select(joined_key("context", "lower").alias("key"), "n", (F.col("kept") / F.col("all")).alias("p"), "backed", "backoff")
+        numbered = F.col("context").between(0, START) & F.col("lower").between(0, START)
+        if length == 2:
+            pairs = PairGains(np.log10([1.0, *kept]), _by_number(contexts, "context", F.col("all") * F.col("backoff")), _by_number(shorter, "lower", F.col("backed")))
+            grams = counts.where(numbered).select(joined_key("context", "lower").alias("key"), "n", zero.alias("base"), F.lit(None).cast("double").alias("gain"), zero.alias("known"))
+        rows = _join(rows, contexts, "context").select(numbered.alias("numbered"), joined_key("context", "lower").alias("key"), "n", (F.col("kept") / F.col("all")).alias("p"), "backed", "backoff")
         if length < order:
             rows = _stored(rows, "katz-grams")
         shorter = rows.select(F.col("key").alias("lower"), F.col("p").alias("backed"))
-        rows = rows.select("key", "n", zero.alias("base"), F.log10(F.col("p") / (F.col("backed") * F.col("backoff"))).alias("gain"), zero.alias("known"))
-        grams = rows if grams is None else grams.unionByName(rows)
+        rows = rows.where("NOT numbered").select("key", "n", zero.alias("base"), F.log10(F.col("p") / (F.col("backed") * F.col("backoff"))).alias("gain"), zero.alias("known"))
+        grams = grams.unionByName(rows)
         single = single.unionByName(contexts.select(F.col("context").alias("key"), zero.alias("base"), F.log10("backoff").alias("gain"), zero.alias("known")))
-    return KatzModel(order, numbers, total, types, single, single.limit(0).withColumn("n", F.lit(0)) if grams is None else grams)
+    return KatzModel(order, numbers, total, types, single, single.limit(0).withColumn("n", F.lit(0)) if grams is None else grams, pairs)
 
 
 _VALUES = ("base", "gain", "known")
@@ -201,13 +232,15 @@ def _split(model: KatzModel) -> tuple[tuple[np.ndarray, ...], DataFrame]:
     There can't be more than NUMBERED such n-grams of each length.
     """
     frequent = F.col("n") * NUMBERED > model.total
-    often = model.grams.where(frequent).select("key", *_VALUES).toPandas()
+    often = model.grams.where(frequent).select("key", "n", *_VALUES).toPandas()
+    if model.pairs:
+        often["gain"] = model.pairs.fill(often["key"].to_numpy(np.int64), often["gain"].to_numpy(float), often["n"].to_numpy(np.int64))
     keys = F.broadcast(model.words.sparkSession.createDataFrame(pa.table({"key": often["key"].to_numpy(np.int64)})))
     numbered = F.col("key").between(0, START)
     near = model.words.where(numbered).unionByName(model.words.where(~numbered).join(keys, "key", "left_semi"))
     near = near.groupBy("key").agg(*(F.sum(c).alias(c) for c in _VALUES)).toPandas()
     columns = [np.r_[often[c].to_numpy(), near[c].to_numpy()] for c in ("key", *_VALUES)]
-    others = model.words.where(~numbered).join(keys, "key", "left_anti").unionByName(model.grams.where(~frequent).drop("n"))
+    others = model.words.where(~numbered).join(keys, "key", "left_anti").withColumn("n", F.lit(0).cast("long")).unionByName(model.grams.where(~frequent))
     return _summed(columns[0].astype(np.int64), columns[1:]), others
 
 
@@ -245,7 +278,9 @@ def _pack(ids: np.ndarray, texts: pa.Array, model: tuple, shards: int) -> Iterat
         part = slice(limits[k], limits[k + 1])
         found, times = np.unique(keys[part], return_counts=True)
         steps = np.diff(found.view(np.uint64), prepend=np.uint64(0))
-        yield int(k), zstandard.compress(pickle.dumps((steps, times.astype(np.uint32), owner[part], known), 5), 3)
+        # Stored byte by byte, first those of the lowest value: the upper ones are nearly all zero.
+        columns = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T) for c in (steps, times.astype(np.uint32), owner[part])]
+        yield int(k), zstandard.compress(pickle.dumps((*columns, known), 5), 3)
         known = None
 
 
@@ -260,6 +295,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     shards = int(size // SHARD_BYTES + 1)
     near, entries = _split(model)
     needed = docs.sparkSession.sparkContext.broadcast((model.order, model.numbers, near))
+    pairs = docs.sparkSession.sparkContext.broadcast(model.pairs)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -279,10 +315,12 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
                 begin = end
 
     def look_up(packs: pa.Table, entries: pa.Table) -> pa.Table:
-        keys, *values = _summed(entries["key"].to_numpy(), [entries[c].to_numpy() for c in _VALUES])
+        keys, n, base, gain, known = (entries[c].to_numpy() for c in ("key", "n", *_VALUES))
+        keys, *values = _summed(keys, [base, pairs.value.fill(keys, gain, n) if pairs.value else gain, known])
         parts = []
         for pack in packs["pack"]:
-            steps, times, owner, local = pickle.loads(zstandard.decompress(pack.as_py()))
+            *columns, local = pickle.loads(zstandard.decompress(pack.as_py()))
+            steps, times, owner = (np.ascontiguousarray(c.T).view(f"u{len(c)}").ravel() for c in columns)
             wanted = np.cumsum(steps, dtype=np.uint64).view(np.int64)
             place = np.searchsorted(keys, wanted)
             hit = np.repeat(np.where(keys[place] == wanted, place, len(keys) - 1), times)
