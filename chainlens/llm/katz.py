@@ -30,7 +30,7 @@ from chainlens.llm.words import LOWER, chunks, word_hashes
 from chainlens.session import scratch_dir
 
 #: The most frequent words get a short number instead of their hash. What is joined by them is broadcast.
-NUMBERED = 1 << 18
+NUMBERED = 1 << 17
 #: Up to which count n-grams are discounted.
 DISCOUNTED = 5
 #: Bytes of text for each part of the tables while texts are scored, and bytes packed together.
@@ -39,7 +39,7 @@ SHARD_BYTES, PACK_BYTES = 32 << 20, 8 << 20
 #: Hashes have the top bit set and are negative as signed numbers.
 _HASH = np.uint64(1 << 63)
 END = np.uint64(0xFFFFFFFFFFFFFFFF)
-START, _SHIFT = NUMBERED + 1, 19
+START, _SHIFT = NUMBERED + 1, 18
 _NO_KEY = (1 << 63) - 1
 
 
