@@ -44,3 +44,14 @@ def test_limit_is_inclusive(spark, sf001):
     ingest.incremental_load(spark, sf001, wh, limit=stored_max + 5)
     heights = spark.read.parquet(f"{wh}/btc_block").agg(F.min("height"), F.max("height")).first()
     assert heights[0] > stored_max and heights[1] <= stored_max + 5
+
+
+def test_heights_far_apart_need_no_more_files(spark):
+    rows = spark.range(2000).select(F.concat(F.lit("h"), "id").alias("hash"), (F.col("id") * 5000).alias("height"))
+    rows = ledger.in_buckets(rows.selectExpr("hash", "height", "height AS time", "1 AS nTx", "'m' AS miner", "CAST(1 AS DECIMAL(16, 8)) AS rewards"))
+    wh = scratch_dir(spark, "test-files")
+    assert ledger.load(spark, {"btc_block": rows}, wh) == {"btc_block": 2000}
+    stored = spark.read.parquet(f"{wh}/btc_block")
+    assert len(stored.inputFiles()) <= 50
+    ranges = stored.groupBy(F.input_file_name()).agg(F.min("height").alias("low"), F.max("height").alias("high")).orderBy("low").collect()
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
