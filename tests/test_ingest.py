@@ -55,3 +55,12 @@ def test_heights_far_apart_need_no_more_files(spark):
     assert len(stored.inputFiles()) <= 50
     ranges = stored.groupBy(F.input_file_name()).agg(F.min("height").alias("low"), F.max("height").alias("high")).orderBy("low").collect()
     assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
+def test_topics_and_tables_get_the_same_rows_in_few_files(spark, sf0001):
+    wh = scratch_dir(spark, "test-fanout")
+    added = ingest.ingest(spark, sf0001, f"{wh}/tables", f"{wh}/topics")
+    for name, rows in added.items():
+        table, topic = spark.read.parquet(f"{wh}/tables/{name}"), spark.read.parquet(f"{wh}/topics/{name}")
+        assert table.count() == topic.count() == rows
+        assert len(table.inputFiles()) <= 50 and len(topic.inputFiles()) <= 50
