@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from chainlens.operators import loading
 from chainlens.plans import ingest
 from chainlens.session import scratch_dir
 from chainlens.sinks import ledger
@@ -57,6 +58,13 @@ def test_heights_far_apart_need_no_more_files(spark):
     assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
 
 
+def test_batches_count_heights_that_exist(spark):
+    blocks = spark.range(25).select((F.col("id") * 1000).alias("height"))
+    assert loading.batch_ends(blocks.union(blocks), 0, 24_000, 10) == [10_000, 20_000, 24_000]
+    assert loading.batch_ends(blocks, 0, 20_000, 10) == [10_000, 20_000]
+    assert loading.batch_ends(blocks.limit(0), 0, 7, 10) == [7]
+
+
 def test_topics_and_tables_get_the_same_rows_in_few_files(spark, sf0001):
     wh = scratch_dir(spark, "test-fanout")
     added = ingest.ingest(spark, sf0001, f"{wh}/tables", f"{wh}/topics")
