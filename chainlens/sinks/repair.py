@@ -12,19 +12,25 @@ from pyspark.sql import functions as F
 
 from chainlens.functions.timecols import floor_to
 from chainlens.operators import concentration as conc
+from chainlens.sinks.ledger import by_height
 from chainlens.sinks.tables import read_table
 
 
+def _in_range_of(table: DataFrame, gone: DataFrame) -> DataFrame:
+    """The rows of ``table`` between the lowest and the highest height bucket of ``gone``, which the scan can pick out."""
+    low, high = gone.agg(F.min("height_bucket"), F.max("height_bucket")).first()
+    return table.where(F.col("height_bucket").between(F.lit(low), F.lit(high)))
+
+
 def _without(spark: SparkSession, table: DataFrame, gone: DataFrame, key: str, path: str) -> DataFrame:
     """``table`` without the rows whose ``key`` is in ``gone``, which also names the height buckets to look in."""
-    within = [r[0] for r in gone.select("height_bucket").distinct().collect()]
-    found = table.where(F.col("height_bucket").isin(within)).join(gone.select(key), key, "left_semi")
-    buckets = [r[0] for r in found.select("height_bucket").distinct().collect()]
-    if not buckets:
+    found = _in_range_of(table, gone).join(gone.select(key, "height_bucket").distinct(), [key, "height_bucket"], "left_semi")
+    buckets = found.select("height_bucket").distinct().checkpoint()
+    if buckets.isEmpty():
         return table
-    concerned = F.coalesce(F.col("height_bucket").isin(buckets), F.lit(False))
-    table.where(concerned).join(gone.select(key), key, "left_anti").select(*table.columns).write.partitionBy("height_bucket").parquet(path)
-    return table.where(~concerned).unionByName(read_table(spark, path, table.schema))
+    concerned = _in_range_of(table, buckets).join(buckets, "height_bucket", "left_semi")
+    by_height(concerned.join(gone.select(key), key, "left_anti").select(*table.columns), key).write.parquet(path)
+    return table.join(buckets, "height_bucket", "left_anti").select(*table.columns).unionByName(read_table(spark, path, table.schema))
 
 
 def remove_blocks(spark: SparkSession, tables: dict[str, DataFrame], monitor: DataFrame, stale: DataFrame, target: str) -> tuple[dict[str, DataFrame], DataFrame]:
@@ -37,10 +43,8 @@ def remove_blocks(spark: SparkSession, tables: dict[str, DataFrame], monitor: Da
     has no row. Without stale rows everything is returned as it is.
     """
     blocks, meta = tables["btc_block"], tables["btc_tx_meta"]
-    places = [r[0] for r in stale.select("height_bucket").distinct().collect()]
-    in_place = F.col("height_bucket").isin(places)
-    gone = meta.where(in_place).join(stale.select(F.col("hash").alias("blockhash")), "blockhash", "left_semi").select("txid", "height_bucket").checkpoint()
-    hours = blocks.where(in_place).join(stale.select("hash"), "hash", "left_semi").select(floor_to("time", conc.HOUR).alias("window_start")).distinct().checkpoint()
+    gone = _in_range_of(meta, stale).join(stale.select(F.col("hash").alias("blockhash")), "blockhash", "left_semi").select("txid", "height_bucket").checkpoint()
+    hours = _in_range_of(blocks, stale).join(stale.select("hash"), "hash", "left_semi").select(floor_to("time", conc.HOUR).alias("window_start")).distinct().checkpoint()
     repaired = {"btc_block": _without(spark, blocks, stale, "hash", f"{target}/btc_block")}
     for name in ("btc_tx_meta", "btc_vin", "btc_vout"):
         repaired[name] = _without(spark, tables[name], gone, "txid", f"{target}/{name}")
