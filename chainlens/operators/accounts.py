@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from chainlens import schemas
 from chainlens.functions.exact import half_even_ratio, sats
+from chainlens.functions.ledger import is_coinbase
 from chainlens.functions.timecols import utc_day
-from chainlens.operators import normalize
 from chainlens.operators.ordered import quantile_buckets
 
 ENTRY_ORDER = ["time", "debit", "out_txid", "out_n"]
@@ -30,9 +30,12 @@ def entries(txs: DataFrame) -> DataFrame:
     name an output, the one with the smallest (time, txid) spends it.
     """
     txs = txs.where(F.col("blockhash").isNotNull())
-    outs = normalize.all_outputs(txs).where((F.col("value") > 0) & (F.size("addresses") > 0))
-    outs = outs.select(F.get("addresses", 0).alias("addr"), F.col("txid").alias("out_txid"), F.col("n").alias("out_n"), "value", "time")
-    spent = normalize.tx_inputs(txs, carry=("time",)).groupBy(F.col("vin_txid").alias("out_txid"), F.col("vin_n").alias("out_n"))
+    outs = txs.select("txid", "time", F.explode("vout").alias("o")).where((F.col("o.value") > 0) & (F.size("o.scriptPubKey.addresses") > 0))
+    outs = outs.select(F.get("o.scriptPubKey.addresses", 0).alias("addr"), F.col("txid").alias("out_txid"), F.col("o.n").alias("out_n"), "o.value", "time")
+    outs = outs.dropDuplicates(["out_txid", "out_n"])
+    # Repeated inputs don't change the first spender, so they needn't be removed before.
+    inputs = txs.where(~is_coinbase("vin")).select("txid", "time", F.explode("vin").alias("i"))
+    spent = inputs.groupBy(F.col("i.txid").alias("out_txid"), F.col("i.vout").alias("out_n"))
     first = spent.agg(F.min(F.struct("time", "txid")).alias("spender"))
     credit = F.struct("time", F.lit(False).alias("debit"), F.col("out_txid").alias("txid"), F.col("value").cast(schemas.TOTAL).alias("amount"))
     debit = F.struct(F.col("spender.time"), F.lit(True).alias("debit"), F.col("spender.txid"), (-F.col("value")).cast(schemas.TOTAL).alias("amount"))
@@ -49,6 +52,7 @@ def statement(entries: DataFrame, buckets: int | None = None) -> DataFrame:
     entries of a busy address are spread over as many tasks.
     """
     placed = entries.withColumn("_bucket", quantile_buckets(entries, "time", buckets))
+    placed = placed.withColumn("txid", F.when(F.col("debit"), F.col("txid")))  # a credit's is out_txid, which is there already
     running = Window.partitionBy("addr", "_bucket").orderBy(*ENTRY_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     total = lambda c, over: F.sum(c).over(over).cast(schemas.TOTAL)
     own = placed.withColumn("_entry", F.row_number().over(running.rowsBetween(Window.unboundedPreceding, 0))).withColumn("_balance", total("amount", running))
@@ -59,7 +63,7 @@ def statement(entries: DataFrame, buckets: int | None = None) -> DataFrame:
         "addr",
         (F.coalesce("_entries", F.lit(0)) + F.col("_entry")).cast("long").alias("entry"),
         "time",
-        "txid",
+        F.coalesce("txid", "out_txid").alias("txid"),
         "out_txid",
         "out_n",
         "amount",

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from chainlens import schemas
+from chainlens.operators import accounts
 from chainlens.plans import ingest
 
 
@@ -9,6 +11,11 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_entries_shuffle_outputs_and_inputs_once(spark):
+    txs = spark.createDataFrame(spark.sparkContext.emptyRDD(), schemas.TX_DOC)
+    assert plan(accounts.entries(txs)).count("Exchange hashpartitioning") == 2
+
+
 def test_history_removes_repeated_inputs_where_they_lie(spark, sf0001):
     before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables that are too large to broadcast
