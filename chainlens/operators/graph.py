@@ -1,20 +1,21 @@
 """Traversals of the spend graph: common-input clusters, taint and spend depth.
 
 Each traversal is a loop of DataFrame rounds. Every round touches only the
-rows that changed (a frontier) and is stored with ``checkpoint()`` in the
+rows that changed (a frontier), names nodes by short numbers, and is stored with ``checkpoint()`` in the
 session's checkpoint folder, which cuts the lineage so a lost executor
-recomputes one round, not the whole loop. Clusters take a few rounds (labels
-jump to their label's label); taint takes one round per hop; spend depth
+recomputes one round, not the whole loop. Clusters take a few rounds (each draws
+linked addresses together); taint takes one round per hop; spend depth
 takes about one round per time bucket (see ``spend_depth``).
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chainlens.functions.ledger import is_coinbase
@@ -53,6 +54,23 @@ FOLD_EVERY = 16
 """Rounds after which the accumulated per-round rows are folded into one table."""
 
 
+def numbered(names: DataFrame, rounds: Rounds) -> tuple[DataFrame, Callable[[str], Column]]:
+    """(id, name): a number for each different name, and the expression that gives it for a column of names.
+
+    Numbers are hashes. If two names ever have the same one, another hash is taken.
+    """
+    seed = 0
+    while True:
+        number = lambda column, seed=seed: F.xxhash64(F.lit(seed), F.col(column))
+        ids, seen = rounds.keep(
+            names.groupBy(number("name").alias("id")).agg(F.min("name").alias("name"), F.max("name").alias("last")),
+            clashes=F.col("name") != F.col("last"),
+        )
+        if seen["clashes"] == 0:
+            return ids.select("id", "name"), number
+        seed += 1
+
+
 def input_addresses(txs: DataFrame, inputs: DataFrame) -> DataFrame:
     """(txid, addr): the address of each output an ordinary transaction spends.
 
@@ -67,35 +85,32 @@ def input_addresses(txs: DataFrame, inputs: DataFrame) -> DataFrame:
 def address_clusters(tx_addr: DataFrame, rounds: Rounds) -> DataFrame:
     """Connected components of addresses spent together: addr, cluster, size.
 
-    Alternates two minimum steps over the (transaction, address) pairs -- each
-    transaction takes the smallest label of its addresses, each address the
-    smallest label of its transactions -- and then lets every address adopt
-    its label's own label, which halves chains of labels per round.
+    ``tx_addr`` (txid, addr) is read twice. The addresses of a transaction are
+    linked to the one with the smallest number. Each round draws every address
+    onto the smallest of itself and those it is linked to, and keeps the links
+    between what is left, so rounds get smaller quickly. At the end, addresses
+    follow these steps to the last one.
     """
-    pairs, _ = rounds.keep(tx_addr)
-    labels, _ = rounds.keep(pairs.select("addr").distinct().withColumn("label", F.col("addr")))
-    while True:
-        tx_label = pairs.join(labels, "addr").groupBy("txid").agg(F.min("label").alias("tl"))
-        stepped = (
-            pairs.join(tx_label, "txid")
-            .groupBy("addr")
-            .agg(F.min("tl").alias("step"))
-            .join(labels, "addr")
-            .select("addr", "label", F.least("step", "label").alias("step"))
-        )
-        hops = stepped.select(F.col("addr").alias("step"), F.col("step").alias("hop"))
-        jumped = stepped.join(hops, "step", "left").select(
-            "addr", F.least("step", F.coalesce("hop", "step")).alias("new"), "label"
-        )
-        labels, seen = rounds.keep(
-            jumped.select("addr", F.col("new").alias("label"), (F.col("new") != F.col("label")).alias("moved")),
-            changed=F.col("moved"),
-        )
-        labels = labels.drop("moved")
-        if seen["changed"] == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("addr", F.col("label").alias("cluster"), "size")
+    names, number = numbered(tx_addr.select(F.col("addr").alias("name")), rounds)
+    pairs = tx_addr.select("txid", number("addr").alias("a"))
+    lowest = pairs.groupBy("txid").agg(F.min("a").alias("b"), F.max("a").alias("high")).where("b < high").select("txid", "b")
+    links, seen = rounds.keep(pairs.join(lowest, "txid").where("a <> b").select("a", "b").distinct())
+    steps = []
+    while seen["rows"]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        step, _ = rounds.keep(both.groupBy("a").agg(F.min("b").alias("b")).select("a", F.least("a", "b").alias("to")))
+        steps.append(step)
+        moved = links.join(step, "a").select("b", F.col("to").alias("x")).join(step.withColumnRenamed("a", "b"), "b")
+        links, seen = rounds.keep(moved.where("x <> to").select(F.greatest("x", "to").alias("a"), F.least("x", "to").alias("b")).distinct())
+    labels = names.select("id", "name", F.col("id").alias("label"))
+    if steps:
+        last = steps.pop().select("a", F.col("to").alias("label"))
+        while steps:
+            last = steps.pop().join(last.withColumnRenamed("a", "to"), "to", "left").select("a", F.coalesce("label", "to").alias("label"))
+        labels = names.join(last.withColumnRenamed("a", "id"), "id", "left").select("id", "name", F.coalesce("label", "id").alias("label"))
+    labels, _ = rounds.keep(labels.select("name", "label"))
+    clusters = labels.groupBy("label").agg(F.min("name").alias("cluster"), F.count(F.lit(1)).alias("size"))
+    return labels.join(clusters, "label").select(F.col("name").alias("addr"), "cluster", "size")
 
 
 def spend_edges(txs: DataFrame, inputs: DataFrame) -> DataFrame:

@@ -84,3 +84,25 @@ def test_taint_counts_fewest_spends(spark):
     sources = spark.createDataFrame([("s",)], "txid string")
     got = {r.txid: r.hops for r in graph.taint(edges, sources, graph.Rounds(spark)).collect()}
     assert got == {"a": 1, "b": 1, "c": 2}
+
+
+class Kept(graph.Rounds):
+    """Notes the row count and the column types of everything that is stored between rounds."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.rows, self.types = [], []
+
+    def keep(self, df, **counts):
+        out, got = super().keep(df, **counts)
+        self.rows.append(got["rows"])
+        self.types.append({t for _, t in df.dtypes})
+        return out, got
+
+
+def test_rounds_of_clustering_shrink(spark):
+    n, kept = 300, Kept(spark)
+    pairs = spark.createDataFrame([(f"t{k}", f"a{k + j:03}") for k in range(n - 1) for j in (0, 1)], "txid string, addr string")
+    found = graph.address_clusters(pairs, kept).collect()
+    assert {(r.cluster, r.size) for r in found} == {("a000", n)} and len(found) == n
+    assert kept.rows[4] < kept.rows[2] / 1.5
