@@ -106,3 +106,11 @@ def test_rounds_of_clustering_shrink(spark):
     found = graph.address_clusters(pairs, kept).collect()
     assert {(r.cluster, r.size) for r in found} == {("a000", n)} and len(found) == n
     assert kept.rows[4] < kept.rows[2] / 1.5
+
+
+def test_rounds_of_taint_keep_only_numbers(spark):
+    kept = Kept(spark)
+    edges = spark.createDataFrame([(f"t{k}", f"t{k + 1}") for k in range(4)], "parent string, child string")
+    got = {r.txid: r.hops for r in graph.taint(edges, spark.createDataFrame([("t0",)], "txid string"), kept).collect()}
+    assert got == {f"t{k}": k for k in range(1, 5)}
+    assert all(types == {"bigint"} for types in kept.types[1:])
