@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainlens.operators.graph import Rounds
+
 log = logging.getLogger(__name__)
 
 #: Nodes compared with each other for one projection, bits of a projection's code, and nodes whose vectors a search step holds together.
@@ -110,10 +112,11 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataF
     """
     worst = graph.groupBy("node").agg(F.min("score").alias("worst"))
     around = graph.select(F.col("node").alias("centre"), F.col("other").alias("node"), "fresh").union(graph.select("other", "node", "fresh"))
-    around = around.groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
+    around = around.repartition("centre").groupBy("centre", "node").agg(F.max("fresh").alias("fresh"))
     # A node that very many link to gets several crowds, so that none grows without bound; each turn mixes them anew.
-    crowds = around.groupBy("centre").agg(F.ceil(F.count("node") / CROWD).alias("crowds"), F.max("fresh").alias("any")).where("any")
-    around = around.join(crowds, "centre").select("centre", F.pmod(F.xxhash64("node", F.lit(turn)), "crowds").alias("crowd"), "node", "fresh")
+    whole = Window.partitionBy("centre")
+    around = around.select("*", F.ceil(F.count("node").over(whole) / CROWD).alias("crowds"), F.max("fresh").over(whole).alias("any")).where("any")
+    around = around.select("centre", F.pmod(F.xxhash64("node", F.lit(str(turn))), "crowds").alias("crowd"), "node", "fresh")
     told = nodes.select("node", "vector").join(worst, "node")
     crowded = around.join(told, "node").groupBy("centre", "crowd").agg(F.collect_list(F.struct("node", "fresh", "worst", "vector")).alias("members"))
 
@@ -140,24 +143,26 @@ def descend(graph: DataFrame, nodes: DataFrame, degree: int, turn: int) -> DataF
 def build_graph(nodes: DataFrame, degree: int, projections: int) -> DataFrame:
     """(node, other, score): each node's ``degree`` best links found."""
     first = projected_links(nodes, degree, projections).withColumn("fresh", F.lit(True))
-    graph, turn = best_links(first, degree).checkpoint(), 0
+    rounds, turn = Rounds(nodes.sparkSession), 0
+    graph, seen = rounds.keep(best_links(first, degree), fresh=F.col("fresh"))
     while True:
-        links, fresh = graph.agg(F.count("node"), F.count_if("fresh")).first()
-        log.info("round %s: %s of %s links are fresh", turn, fresh, links)
-        if fresh <= SETTLED * links:
+        log.info("round %s: %s of %s links are fresh", turn, seen["fresh"], seen["rows"])
+        if seen["fresh"] <= SETTLED * seen["rows"]:
             return graph
-        graph, turn = descend(graph, nodes, degree, turn).checkpoint(), turn + 1
+        graph, seen = rounds.keep(descend(graph, nodes, degree, turn), fresh=F.col("fresh"))
+        turn += 1
 
 
-def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
+def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, degree: int, beam: int) -> DataFrame:
     """(query, node, score): the best nodes found for each of ``queries`` (query, node, vector).
 
-    A query starts from its own node and the nodes linked to it. In each step it
-    follows the links of the best half of its ``beam`` nodes that it hasn't
-    followed yet; it ends when there are none.
+    A query starts from its own node. In each step it follows the links of those
+    of its ``beam`` best nodes that it hasn't followed yet; it ends when there
+    are none.
     """
+    rounds = Rounds(nodes.sparkSession)
     both = graph.select("node", "other", "score", "fresh").union(graph.select("other", "node", "score", "fresh"))
-    links = best_links(both, 2 * _degree(graph)).select("node", "other").checkpoint()
+    links = best_links(both, 2 * degree).groupBy("node").agg(F.collect_list("other").alias("others")).checkpoint()
     shards = nodes.count() // SHARD + 1
     shard = lambda node: F.pmod(F.xxhash64(node), F.lit(shards)).cast("int")
     placed = nodes.select(shard("node").alias("shard"), F.col("node").alias("held"), F.col("vector").alias("point"))
@@ -175,31 +180,25 @@ def greedy_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam:
         columns = [np.concatenate([np.zeros(0, t), *(o[k] for o in out)]) for k, t in enumerate((np.int64, np.int64, np.float64))]
         return pa.Table.from_arrays([pa.array(c) for c in columns], ["query", "node", "score"])
 
-    def rated(pairs: DataFrame, least: DataFrame) -> DataFrame:
-        """Scores of (query, node) pairs, but for those below what a query needs to change its beam."""
-        lists = pairs.groupBy("query", shard("node").alias("shard")).agg(F.collect_set("node").alias("others"))
-        asked = queries.select("query", F.col("vector").alias("wanted")).join(least, "query")
-        return lists.join(asked, "query").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(rate, "query long, node long, score double")
-
-    own = queries.select("query", "node")
-    any_score = queries.select("query", F.lit(float("-inf")).alias("least"))
-    found = rated(own.union(own.join(links, "node").select("query", "other")), any_score).withColumn("followed", F.lit(False)).checkpoint()
+    vectors = queries.select("query", F.col("vector").alias("wanted"))
+    own = Window.partitionBy("query")
+    best = own.orderBy(F.desc("score"), "node")
+    # A new node changes a full beam only if it isn't worse than the last of it.
+    least = F.when(F.count("node").over(own) >= beam, F.min("score").over(own)).otherwise(float("-inf"))
+    nothing = F.lit(float("-inf"))
+    found = queries.select("query", "node", nothing.alias("score"), F.lit(False).alias("followed"))
+    reached = queries.select("query", "node", nothing.alias("least"))
     while True:
-        order = Window.partitionBy("query", "followed").orderBy(F.desc("score"), "node")
-        ranked = found.withColumn("now", ~F.col("followed") & (F.row_number().over(order) <= beam // 2)).checkpoint()
-        following = ranked.where("now")
-        if following.isEmpty():
+        lists = reached.groupBy("query", shard("node").alias("shard")).agg(F.collect_set("node").alias("others"), F.max("least").alias("least"))
+        new = lists.join(vectors, "query").groupBy("shard").cogroup(placed.groupBy("shard")).applyInArrow(rate, "query long, node long, score double")
+        every = found.select("query", "node", "score", "followed").union(new.withColumn("followed", F.lit(False)))
+        once = every.repartition("query").groupBy("query", "node").agg(F.max("score").alias("score"), F.max("followed").alias("followed"))
+        few = once.withColumn("place", F.row_number().over(best)).where(F.col("place") <= beam).drop("place")
+        found, seen = rounds.keep(few.withColumn("least", least), open=~F.col("followed"))
+        if not seen["open"]:
             return found.select("query", "node", "score")
-        reached = following.select("query", "node").join(links, "node").select("query", F.col("other").alias("node")).distinct()
-        least = ranked.groupBy("query").agg(F.when(F.count("node") >= beam, F.min("score")).otherwise(float("-inf")).alias("least"))
-        new = rated(reached.join(ranked, ["query", "node"], "left_anti"), least).withColumn("followed", F.lit(False))
-        every = ranked.select("query", "node", "score", (F.col("followed") | F.col("now")).alias("followed")).union(new)
-        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "node"))
-        found = every.withColumn("place", place).where(F.col("place") <= beam).drop("place").checkpoint()
-
-
-def _degree(graph: DataFrame) -> int:
-    return graph.groupBy("node").count().agg(F.max("count")).first()[0] or 1
+        reached = found.where("NOT followed").join(links, "node").select("query", F.explode("others").alias("node"), "least")
+        found = found.withColumn("followed", F.lit(True))
 
 
 def nearest(
@@ -218,7 +217,7 @@ def nearest(
     # Queries with equal vectors share one search.
     asked = vectors.where(is_query).join(nodes.select("vector", "node"), "vector").select("id", "node").checkpoint()
     starts = asked.select("node").distinct().join(nodes.select("node", "vector"), "node").withColumn("query", F.col("node"))
-    found = greedy_search(starts, nodes, graph, max(beam, k + 1))
+    found = greedy_search(starts, nodes, graph, degree, max(beam, k + 1))
     members = found.join(nodes.select("node", F.explode("ids").alias("id")), "node")
     order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
     short = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1).groupBy("query")

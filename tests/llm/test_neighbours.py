@@ -45,3 +45,10 @@ def test_recall_where_blocks_hold_few_of_the_vectors(spark, monkeypatch, caplog)
     assert right / (10 * 30) >= 0.9
     fresh = [r.args[1] for r in caplog.records if "fresh" in r.msg]
     assert len(fresh) > 3 and fresh == sorted(fresh, reverse=True)  # links that the first and all later rounds found
+
+
+def test_a_round_shuffles_few_times(spark):
+    nodes = spark.createDataFrame(spark.sparkContext.emptyRDD(), "node long, vector array<float>")
+    graph = spark.createDataFrame(spark.sparkContext.emptyRDD(), "node long, other long, score float, fresh boolean")
+    plan = neighbours.descend(graph, nodes, 4, 0)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 6
