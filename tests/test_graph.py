@@ -114,3 +114,12 @@ def test_rounds_of_taint_keep_only_numbers(spark):
     got = {r.txid: r.hops for r in graph.taint(edges, spark.createDataFrame([("t0",)], "txid string"), kept).collect()}
     assert got == {f"t{k}": k for k in range(1, 5)}
     assert all(types == {"bigint"} for types in kept.types[1:])
+
+
+def test_rounds_of_spend_depth_keep_only_what_buckets_tell_each_other(spark):
+    kept, n = Kept(spark), 80
+    nodes = spark.createDataFrame([(f"t{k:02}", k) for k in range(n)], "txid string, time long")
+    edges = spark.createDataFrame([(f"t{k:02}", f"t{k + 1:02}") for k in range(n - 1)], "parent string, child string")
+    got = {r.txid: (r.depth, r.parents) for r in graph.spend_depth(nodes, edges, kept, buckets=4).collect()}
+    assert got == {f"t{k:02}": (k, min(k, 1)) for k in range(n)}
+    assert len(kept.rows) <= 10 and kept.rows[4:] == [3] * len(kept.rows[4:])
