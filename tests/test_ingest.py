@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 from pyspark.sql import functions as F
 
 from chainlens.operators import loading
@@ -72,3 +75,13 @@ def test_topics_and_tables_get_the_same_rows_in_few_files(spark, sf0001):
         table, topic = spark.read.parquet(f"{wh}/tables/{name}"), spark.read.parquet(f"{wh}/topics/{name}")
         assert table.count() == topic.count() == rows
         assert len(table.inputFiles()) <= 50 and len(topic.inputFiles()) <= 50
+
+
+def test_a_later_load_publishes_only_what_it_added(spark):
+    root = scratch_dir(spark, "test later load")
+    for end in (10, 15):
+        rows = spark.range(end).selectExpr("CONCAT('h', id) AS hash", "id AS height", "id DIV 1000 AS height_bucket")
+        ledger.load(spark, {"btc_block": rows}, f"{root}/tables", f"{root}/topics")
+    messages = spark.read.parquet(f"{root}/topics/btc_block")
+    assert messages.count() == messages.select("value").distinct().count() == spark.read.parquet(f"{root}/tables/btc_block").count() == 15
+    assert sorted(f.name for f in Path(urlparse(root).path).glob("tables/*")) == ["btc_block"]  # nothing is written twice
