@@ -17,6 +17,7 @@ from chainlens.plans.common import LedgerData
 from chainlens.session import scratch_dir
 from chainlens.sinks import ledger, repair
 from tests.oracle import normalise
+from tests.test_graph import Kept
 
 
 def test_repair_leaves_no_stale_row_and_changes_nothing_again(spark, sf001):
@@ -111,3 +112,11 @@ def test_ranks_of_the_ledger(spark, sf0001):
 def test_no_payments_have_no_ranks(spark):
     none = spark.createDataFrame([], "txid string, addr string")
     assert ranks.address_rank(none, none, graph.Rounds(spark)).count() == 0
+
+
+def test_rounds_of_ranking_keep_only_numbers(spark):
+    kept = Kept(spark)
+    payers = spark.createDataFrame([("t1", "a"), ("t2", "b"), ("t2", "c")], "txid string, addr string")
+    payees = spark.createDataFrame([("t1", "b"), ("t2", "a"), ("t2", "d")], "txid string, addr string")
+    assert {r.addr for r in ranks.address_rank(payers, payees, kept).collect()} == {*"abcd"}
+    assert len(kept.types) > 5 and not any("string" in types for types in kept.types[2:])
