@@ -7,6 +7,7 @@ from collections import defaultdict, deque
 import pytest
 
 from chainlens.operators import graph
+from chainlens.plans import accounts
 
 
 def python_depths(nodes, edges):
@@ -116,6 +117,13 @@ def test_rounds_of_taint_keep_only_numbers(spark):
     assert all(types == {"bigint"} for types in kept.types[1:])
 
 
+def test_owner_flows_keep_names_only_once(spark, sf0001, monkeypatch):
+    kept = Kept(spark)
+    monkeypatch.setattr(graph, "Rounds", lambda _: kept)
+    assert accounts.owner_flows(spark, sf0001).count() > 0
+    assert "string" in kept.types[0] and not any("string" in types for types in kept.types[1:])
+
+
 def test_rounds_of_spend_depth_keep_only_what_buckets_tell_each_other(spark):
     kept, n = Kept(spark), 80
     nodes = spark.createDataFrame([(f"t{k:02}", k) for k in range(n)], "txid string, time long")
