@@ -23,11 +23,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainlens.llm.words import LOWER, chunks, word_hashes
-from chainlens.session import scratch_dir
+from chainlens.session import stored
 
 #: The most frequent words get a short number instead of their hash. What is joined by them is broadcast.
 NUMBERED = 1 << 17
@@ -35,6 +35,8 @@ NUMBERED = 1 << 17
 DISCOUNTED = 5
 #: Bytes of text for each part of the tables while texts are scored, and bytes packed together.
 SHARD_BYTES, PACK_BYTES = 32 << 20, 8 << 20
+#: Bytes of text taken for each word while n-grams are counted, and n-grams of frequent words packed together.
+WORD_BYTES, PACK_ROWS = 8, 1 << 22
 
 #: Hashes have the top bit set and are negative as signed numbers.
 _HASH = np.uint64(1 << 63)
@@ -112,11 +114,55 @@ def _counted(docs: DataFrame, found: Callable[[pa.Array], list[np.ndarray]], nam
     return docs.select("text").mapInArrow(count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
 
 
-def _stored(df: DataFrame, purpose: str) -> DataFrame:
-    spark = SparkSession.getActiveSession()
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+def _compressed(*columns: np.ndarray, rest: object = None) -> bytes:
+    """Whole numbers stored byte by byte, first those of the lowest value: the upper ones are nearly all zero."""
+    planes = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T) for c in columns]
+    return zstandard.compress(pickle.dumps((*planes, rest), 5), 3)
+
+
+def _restored(pack: bytes) -> tuple:
+    *planes, rest = pickle.loads(zstandard.decompress(pack))
+    return *(np.ascontiguousarray(c.T).view(f"u{len(c)}").ravel() for c in planes), rest
+
+
+def _dealt(shard: np.ndarray, shards: int, *columns: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """The rows of each shard that has any, in the order they have."""
+    order = np.argsort(shard, kind="stable")
+    limits = np.searchsorted(shard[order], np.arange(shards + 1))
+    for k in np.flatnonzero(np.diff(limits)):
+        yield int(k), [c[order[limits[k] : limits[k + 1]]] for c in columns]
+
+
+def _counted_grams(docs: DataFrame, found: Callable[[pa.Array], list[np.ndarray]], shards: int) -> DataFrame:
+    """(context, lower, n): how often each n-gram of ``found(texts)``, which gives keys, contexts and lowers, occurs.
+
+    Counts are sent in packs, sorted by key: that takes a few bytes for each n-gram of frequent words.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            parts = [found(part) for _, part in chunks(batch["text"].fill_null(""))]
+            if not parts:
+                continue
+            key, context, lower = (np.concatenate(c) for c in zip(*parts))
+            order = np.argsort(key)
+            begin = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+            first, n = order[begin], np.diff(begin, append=len(key))
+            for k, (c, w, n) in _dealt(key[first] % shards, shards, context[first], lower[first], n):
+                pack = _compressed(np.diff(c, prepend=0), w, n)
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), pa.array([pack], pa.binary())], ["shard", "pack"])
+
+    def add(packs: pa.Table) -> pa.Table:
+        parts = [_restored(p.as_py())[:3] for p in packs["pack"]]
+        context = np.concatenate([np.cumsum(c, dtype=np.uint64) for c, _, _ in parts]).view(np.int64)
+        lower, n = (np.concatenate([p[k] for p in parts]).view(np.int64) for k in (1, 2))
+        key = joined_keys(context, lower)
+        order = np.argsort(key)
+        begin = np.flatnonzero(np.diff(key[order], prepend=~key[order[:1]]))
+        return pa.table({"context": context[order[begin]], "lower": lower[order[begin]], "n": np.add.reduceat(n[order], begin)})
+
+    packs = docs.select("text").mapInArrow(count, "shard int, pack binary")
+    return packs.groupBy("shard").applyInArrow(add, "context long, lower long, n long")
 
 
 def discounts(having: dict[int, int]) -> list[float]:
@@ -173,13 +219,14 @@ class KatzModel:
     total: int  # training tokens
     types: int  # different ones among them
     words: DataFrame  # of single words, and of contexts as what is backed off from
-    grams: DataFrame  # of longer n-grams, with n; gain is null for pairs of numbered words
-    pairs: PairGains | None
+    grams: DataFrame  # of longer n-grams, with n
+    short: DataFrame  # (key, n) of pairs of numbered words
+    pairs: PairGains | None  # their gains
 
 
 def fit(docs: DataFrame, order: int = 2) -> KatzModel:
     """Learn n-grams of up to ``order`` words from the column text of ``docs``; null texts count as empty."""
-    words = _stored(_counted(docs, lambda texts: [tokens_of(texts)[0].view(np.int64)], ["key"]), "katz-words")
+    words = stored(_counted(docs, lambda texts: [tokens_of(texts)[0].view(np.int64)], ["key"]), "katz-words")
     total, types = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     top = words.orderBy(F.desc("n"), "key").limit(NUMBERED).toPandas()["key"].to_numpy(np.int64)
     numbers = Numbers(np.sort(top.view(np.uint64)))
@@ -189,7 +236,9 @@ def fit(docs: DataFrame, order: int = 2) -> KatzModel:
     zero, more = F.lit(0.0), F.log10(F.col("n") + 1.0)
     single = words.select("key", more.alias("base"), more.alias("gain"), F.lit(1.0).alias("known"))
     shorter = words.select(F.col("key").alias("lower"), ((F.col("n") + 1) / F.lit(float(total + types + 1))).alias("backed"))
-    grams = pairs = None
+    grams = single.limit(0).withColumn("n", F.lit(0).cast("long"))
+    short, pairs = grams.select("key", "n"), None
+    shards = int(total * WORD_BYTES // SHARD_BYTES + 1)
     for length in range(2, order + 1):
 
         def found(texts: pa.Array, length: int = length) -> list[np.ndarray]:
@@ -199,7 +248,7 @@ def fit(docs: DataFrame, order: int = 2) -> KatzModel:
                 keys = joined_keys(context, lower)
             return [keys, context, lower]
 
-        counts = _stored(_counted(docs, found, ["context", "lower"]), "katz-counts")
+        counts = stored(_counted_grams(docs, found, shards), "katz-counts")
         few = counts.where(F.col("n") <= DISCOUNTED + 1).groupBy("n").count().collect()
         kept = [*discounts(dict(map(tuple, few))), 1.0]
         factor = F.element_at(F.array(*map(F.lit, kept)), F.least("n", F.lit(DISCOUNTED + 1)).cast("int"))
@@ -208,31 +257,37 @@ def fit(docs: DataFrame, order: int = 2) -> KatzModel:
         # Where nothing was freed, one more token makes room for unseen words.
         room = F.col("n") + F.when(F.col("n") - F.col("kept") < 1e-9, 1).otherwise(0)
         sums = sums.withColumn("all", room.cast("double"))
-        contexts = _stored(sums.select("context", "all", ((1 - F.col("kept") / F.col("all")) / (1 - F.col("seen"))).alias("backoff")), "katz-contexts")
+        contexts = stored(sums.select("context", "all", ((1 - F.col("kept") / F.col("all")) / (1 - F.col("seen"))).alias("backoff")), "katz-contexts")
         numbered = F.col("context").between(0, START) & F.col("lower").between(0, START)
         if length == 2:
             pairs = PairGains(np.log10([1.0, *kept]), _by_number(contexts, "context", F.col("all") * F.col("backoff")), _by_number(shorter, "lower", F.col("backed")))
-            grams = counts.where(numbered).select(joined_key("context", "lower").alias("key"), "n", zero.alias("base"), F.lit(None).cast("double").alias("gain"), zero.alias("known"))
-        rows = _join(rows, contexts, "context").select(numbered.alias("numbered"), joined_key("context", "lower").alias("key"), "n", (F.col("kept") / F.col("all")).alias("p"), "backed", "backoff")
+            short = counts.where(numbered).select(joined_key("context", "lower").alias("key"), "n")
+        # For the longest n-grams only the gain is needed, so each side of the join sends one value.
+        rows = _join(rows.withColumn("ratio", F.col("kept") / F.col("backed")), contexts.select("context", "all", (F.col("all") * F.col("backoff")).alias("freed")), "context")
+        gain = F.log10(F.col("ratio") / F.col("freed")).alias("gain")
+        rows = rows.select(numbered.alias("numbered"), joined_key("context", "lower").alias("key"), "n", (F.col("kept") / F.col("all")).alias("p"), gain)
         if length < order:
-            rows = _stored(rows, "katz-grams")
+            rows = stored(rows, "katz-grams")
         shorter = rows.select(F.col("key").alias("lower"), F.col("p").alias("backed"))
-        rows = rows.where("NOT numbered").select("key", "n", zero.alias("base"), F.log10(F.col("p") / (F.col("backed") * F.col("backoff"))).alias("gain"), zero.alias("known"))
+        rows = rows.where("NOT numbered").select("key", "n", zero.alias("base"), "gain", zero.alias("known"))
         grams = grams.unionByName(rows)
         single = single.unionByName(contexts.select(F.col("context").alias("key"), zero.alias("base"), F.log10("backoff").alias("gain"), zero.alias("known")))
-    return KatzModel(order, numbers, total, types, single, single.limit(0).withColumn("n", F.lit(0)) if grams is None else grams, pairs)
+    return KatzModel(order, numbers, total, types, single, grams, short, pairs)
 
 
 _VALUES = ("base", "gain", "known")
 
 
-def _split(model: KatzModel) -> tuple[tuple[np.ndarray, ...], DataFrame]:
-    """The rows of the numbered words and of n-grams as frequent as one in NUMBERED tokens, as arrays, and all others.
+def _split(model: KatzModel) -> tuple[tuple[np.ndarray, ...], DataFrame, DataFrame]:
+    """The rows of the numbered words and of n-grams as frequent as one in NUMBERED tokens, as arrays, and all others; last, pairs of numbered words.
 
     There can't be more than NUMBERED such n-grams of each length.
     """
     frequent = F.col("n") * NUMBERED > model.total
-    often = model.grams.where(frequent).select("key", "n", *_VALUES).toPandas()
+    zero, unknown = F.lit(0.0), F.lit(None).cast("double")
+    short = model.short.where(frequent).select("key", "n", zero.alias("base"), unknown.alias("gain"), zero.alias("known"))
+    # A pair as frequent as that has only numbered words.
+    often = (model.grams.where(frequent).select("key", "n", *_VALUES).unionByName(short) if model.order > 2 else short).toPandas()
     if model.pairs:
         often["gain"] = model.pairs.fill(often["key"].to_numpy(np.int64), often["gain"].to_numpy(float), often["n"].to_numpy(np.int64))
     keys = F.broadcast(model.words.sparkSession.createDataFrame(pa.table({"key": often["key"].to_numpy(np.int64)})))
@@ -240,8 +295,8 @@ def _split(model: KatzModel) -> tuple[tuple[np.ndarray, ...], DataFrame]:
     near = model.words.where(numbered).unionByName(model.words.where(~numbered).join(keys, "key", "left_semi"))
     near = near.groupBy("key").agg(*(F.sum(c).alias(c) for c in _VALUES)).toPandas()
     columns = [np.r_[often[c].to_numpy(), near[c].to_numpy()] for c in ("key", *_VALUES)]
-    others = model.words.where(~numbered).join(keys, "key", "left_anti").withColumn("n", F.lit(0).cast("long")).unionByName(model.grams.where(~frequent))
-    return _summed(columns[0].astype(np.int64), columns[1:]), others
+    others = model.words.where(~numbered).join(keys, "key", "left_anti").unionByName(model.grams.where(~frequent).drop("n"))
+    return _summed(columns[0].astype(np.int64), columns[1:]), others, model.short.where(~frequent)
 
 
 def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, ...]:
@@ -278,9 +333,7 @@ def _pack(ids: np.ndarray, texts: pa.Array, model: tuple, shards: int) -> Iterat
         part = slice(limits[k], limits[k + 1])
         found, times = np.unique(keys[part], return_counts=True)
         steps = np.diff(found.view(np.uint64), prepend=np.uint64(0))
-        # Stored byte by byte, first those of the lowest value: the upper ones are nearly all zero.
-        columns = [np.ascontiguousarray(c.view(np.uint8).reshape(len(c), c.itemsize).T) for c in (steps, times.astype(np.uint32), owner[part])]
-        yield int(k), zstandard.compress(pickle.dumps((*columns, known), 5), 3)
+        yield int(k), _compressed(steps, times.astype(np.uint32), owner[part], rest=known)
         known = None
 
 
@@ -293,7 +346,7 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // SHARD_BYTES + 1)
-    near, entries = _split(model)
+    near, entries, short = _split(model)
     needed = docs.sparkSession.sparkContext.broadcast((model.order, model.numbers, near))
     pairs = docs.sparkSession.sparkContext.broadcast(model.pairs)
 
@@ -314,20 +367,47 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
                     yield pa.RecordBatch.from_arrays(columns, ["pack_id", "shard", "pack"])
                 begin = end
 
-    def look_up(packs: pa.Table, entries: pa.Table) -> pa.Table:
-        keys, n, base, gain, known = (entries[c].to_numpy() for c in ("key", "n", *_VALUES))
-        keys, *values = _summed(keys, [base, pairs.value.fill(keys, gain, n) if pairs.value else gain, known])
-        parts = []
+    def packed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of the tables for each shard: keys and what else they have. They get no pack_id."""
+
+        def packs() -> Iterator[pa.RecordBatch]:
+            keys, *columns = (np.concatenate(c) for c in zip(*held))
+            order = np.argsort(keys)
+            for k, (own, *others) in _dealt(keys[order] % shards, shards, keys[order], *(c[order] for c in columns)):
+                pack = _compressed(np.diff(own, prepend=0), *others)
+                yield pa.RecordBatch.from_arrays([pa.array([None], pa.int64()), pa.array([k], pa.int32()), pa.array([pack], pa.binary())], ["pack_id", "shard", "pack"])
+
+        held, rows = [], 0
+        for batch in batches:
+            held.append([c.to_numpy() for c in batch.columns])
+            rows += len(batch)
+            if rows >= PACK_ROWS:
+                yield from packs()
+                held, rows = [], 0
+        if held:
+            yield from packs()
+
+    def look_up(packs: pa.Table) -> pa.Table:
+        tables = [[np.zeros(0, np.int64), *[np.zeros(0)] * len(_VALUES)]]
+        for pack in packs.filter(packs["pack_id"].is_null())["pack"]:
+            steps, *columns, _ = _restored(pack.as_py())
+            keys, none = np.cumsum(steps, dtype=np.uint64).view(np.int64), np.zeros(len(steps))
+            if len(columns) == 1:  # the counts of pairs of numbered words
+                tables.append([keys, none, pairs.value.fill(keys, none + np.nan, columns[0].view(np.int64)), none])
+            else:
+                tables.append([keys, *(c.view(np.float64) for c in columns)])
+        keys, *values = (np.concatenate(c) for c in zip(*tables))
+        keys, *values = _summed(keys, values)
+        packs, parts = packs.filter(packs["pack_id"].is_valid()), []
         for pack in packs["pack"]:
-            *columns, local = pickle.loads(zstandard.decompress(pack.as_py()))
-            steps, times, owner = (np.ascontiguousarray(c.T).view(f"u{len(c)}").ravel() for c in columns)
+            steps, times, owner, local = _restored(pack.as_py())
             wanted = np.cumsum(steps, dtype=np.uint64).view(np.int64)
             place = np.searchsorted(keys, wanted)
             hit = np.repeat(np.where(keys[place] == wanted, place, len(keys) - 1), times)
             base, gain, known = (np.bincount(owner, v[hit]) for v in values)
             used = np.flatnonzero((gain != 0) | (known != 0))
             parts.append(pickle.dumps((used.astype(np.uint32), base[used], gain[used], known[used].astype(np.uint32), local), 5))
-        return pa.Table.from_arrays([packs["pack_id"].combine_chunks(), pa.array(parts, pa.binary())], ["pack_id", "part"])
+        return pa.Table.from_arrays([packs["pack_id"], pa.array(parts, pa.binary())], ["pack_id", "part"])
 
     def add_up(found: pa.Table) -> pa.Table:
         parts = [pickle.loads(x.as_py()) for x in found["part"]]
@@ -341,11 +421,12 @@ def score(docs: DataFrame, model: KatzModel) -> DataFrame:
         return pa.Table.from_arrays([pa.array(np.tile(r, len(known_before))) for r in rows], names)
 
     names = ["id", "base", "gain", "known", "tokens"]
-    entries = entries.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int"))
     null_id = -(1 << 63)
     rows = docs.select(F.coalesce(F.col("id").cast("long"), F.lit(null_id)).alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     packs = rows.mapInArrow(packed, "pack_id long, shard int, pack binary")
-    parts = packs.groupBy("shard").cogroup(entries.groupBy("shard")).applyInArrow(look_up, "pack_id long, part binary")
+    for table in (short.select("key", "n"), entries.select("key", *_VALUES)):
+        packs = packs.unionByName(table.mapInArrow(packed_rows, packs.schema))
+    parts = packs.groupBy("shard").applyInArrow(look_up, "pack_id long, part binary")
     total = parts.groupBy("pack_id").applyInArrow(add_up, "id long, base double, gain double, known double, tokens long")
     below = F.col("tokens") * F.lit(float(np.log10(model.total + model.types + 1)))
     return total.select(

@@ -169,6 +169,17 @@ def test_katz_learns_from_nothing(spark):
     assert (row["n_tokens"], row["n_known"], row["score"]) == (3, 0, 0)
 
 
+def test_counts_of_word_pairs_are_sent_in_few_bytes(spark):
+    texts = word_texts(7, 400, 400, 300)
+    keys = lambda part: katz._pairs(*katz.Numbers(np.unique(katz.tokens_of(pa.array(texts))[0])).sequence(part))[:2]
+    found = lambda part: [katz.joined_keys(*keys(part)), *keys(part)]
+    counts = katz._counted_grams(spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1), found, 3).toPandas()
+    expected = collections.Counter(p for t in texts for w in [["<start>", *t.split(), "<end>"]] for p in zip(w, w[1:]))
+    assert sorted(counts["n"]) == sorted(expected.values())
+    context, lower, n = (counts[c].to_numpy(np.int64) for c in ("context", "lower", "n"))
+    assert len(katz._compressed(np.diff(context, prepend=0), lower, n)) < 4 * len(n)
+
+
 def test_keys_of_word_sequences_are_the_same_in_both_forms(spark):
     rows = pd.DataFrame({"a": [1, -5, 1 << 20, katz.START, -(1 << 63)], "b": [katz.START, 7, 3, 2, -1]})
     found = spark.createDataFrame(rows).select("a", "b", katz.joined_key("a", "b").alias("k")).toPandas()
